@@ -130,7 +130,7 @@ def quartile_fences(
 
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per numeric column: Spark type, count, mean, sample deviation, exact quartiles, range, distinct values."""
-    types = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(df.schema[c].dataType.typeName()))])
+    types = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(df.schema[c].dataType.simpleString()))])
     return (
         long_values(df, (), cols)
         .groupBy("column_name")
