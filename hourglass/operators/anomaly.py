@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourglass.session import ship_package
+
 EULER_GAMMA = 0.5772156649
 
 
@@ -193,6 +195,7 @@ def isolation_forest_scores(
     else:
         staged = df.select(*keys, order, *features).withColumns({f"__med_{c}": F.median(c).over(w) for c in features})
     schema = f"{keys[0]} long, {order} date, raw_score double, variant_scores array<double>"
+    ship_package(df.sparkSession)
     scored = staged.groupBy(*keys).applyInPandas(
         forest_scores_task(features, n_trees, max_samples, seed, keys[0], order), schema
     )

@@ -148,11 +148,59 @@ def ridge_standardized(z: np.ndarray, y: np.ndarray, alpha: float) -> tuple[floa
     return b - float(z.mean(axis=0) @ w), w
 
 
+def _cd_sweeps(g: np.ndarray, c: np.ndarray, w: np.ndarray, alpha: float, sweeps: int, tol: float) -> bool:
+    """Cyclic coordinate descent on ``w'Gw/2 - c'w + alpha*|w|_1``; True when the largest step fell below tol."""
+    diag = np.diag(g)
+    active = np.flatnonzero(diag > 0)
+    gw = g @ w
+    for _ in range(sweeps):
+        biggest = 0.0
+        for j in active:
+            rho = c[j] - gw[j] + diag[j] * w[j]
+            new = math.copysign(max(abs(rho) - alpha, 0.0), rho) / diag[j]
+            d = new - w[j]
+            if d != 0.0:
+                gw += g[:, j] * d
+                w[j] = new
+                biggest = max(biggest, abs(d))
+        if biggest <= tol * (1.0 + np.abs(w).max(initial=0.0)):
+            return True
+    return False
+
+
+def _kkt_ok(g: np.ndarray, c: np.ndarray, w: np.ndarray, alpha: float, rtol: float = 1e-9) -> bool:
+    grad = c - g @ w
+    on = w != 0
+    off = ~on & (np.diag(g) > 0)
+    slack = rtol * max(alpha, 1e-300)
+    return bool(np.all(np.abs(grad[on] - alpha * np.sign(w[on])) <= slack) and np.all(np.abs(grad[off]) <= alpha + slack))
+
+
+def _active_set_solve(g: np.ndarray, c: np.ndarray, w: np.ndarray, alpha: float) -> np.ndarray | None:
+    """Solve the optimality conditions exactly on the support and signs of ``w``; None if they are inconsistent."""
+    on = np.flatnonzero(w != 0)
+    if on.size == 0:
+        return w if _kkt_ok(g, c, w, alpha) else None
+    s = np.sign(w[on])
+    sol = np.linalg.lstsq(g[np.ix_(on, on)], c[on] - alpha * s, rcond=None)[0]
+    if np.any(np.sign(sol) != s):
+        return None
+    out = np.zeros_like(w)
+    out[on] = sol
+    return out if _kkt_ok(g, c, out, alpha) else None
+
+
 def lasso_standardized(
     z: np.ndarray, y: np.ndarray, alpha: float, w0: np.ndarray | None = None, tol: float = 1e-13,
     max_sweeps: int = 50_000,
 ) -> tuple[float, np.ndarray]:
-    """Minimise ``SSE / (2n) + alpha * |w|_1`` by cyclic coordinate descent on the Gram matrix."""
+    """Minimise ``SSE / (2n) + alpha * |w|_1`` (intercept unpenalised).
+
+    Coordinate descent on the Gram matrix finds the support and signs; the
+    optimality conditions are then solved exactly on that support, so the
+    answer is exact once the support is right, even for collinear inputs where
+    coordinate descent alone converges slowly.
+    """
     n, p = z.shape
     mu = z.mean(axis=0)
     zc = z - mu
@@ -160,22 +208,19 @@ def lasso_standardized(
     g = zc.T @ zc / n
     c = zc.T @ yc / n
     w = np.zeros(p) if w0 is None else w0.copy()
-    diag = np.diag(g).copy()
-    active = diag > 0
-    w[~active] = 0.0
-    gw = g @ w
-    for _ in range(max_sweeps):
-        biggest = 0.0
-        for j in np.flatnonzero(active):
-            rho = c[j] - gw[j] + diag[j] * w[j]
-            new = math.copysign(max(abs(rho) - alpha, 0.0), rho) / diag[j]
-            d = new - w[j]
-            if d != 0.0:
-                gw += g[:, j] * d
-                w[j] = new
-                biggest = max(biggest, abs(d))
-        if biggest <= tol * (1.0 + np.abs(w).max(initial=0.0)):
+    w[np.diag(g) <= 0] = 0.0
+    done = 0
+    step = 50
+    while done < max_sweeps:
+        converged = _cd_sweeps(g, c, w, alpha, step, tol)
+        done += step
+        exact = _active_set_solve(g, c, w, alpha)
+        if exact is not None:
+            w = exact
+            break
+        if converged:
             break
+        step = min(step * 2, max_sweeps - done) or 1
     return float(y.mean() - mu @ w), w
 
 

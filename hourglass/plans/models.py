@@ -21,7 +21,7 @@ from hourglass.functions import stats
 from hourglass.operators import diagnostics, evaluate, features, linear
 from hourglass.plans.daily import chronological_holdout, repaired_humidity
 from hourglass.plans.splits import yearly_split
-from hourglass.session import run_folder
+from hourglass.session import run_folder, ship_package
 
 log = logging.getLogger("hourglass")
 
@@ -51,6 +51,12 @@ def records_design(spark: SparkSession, root: str) -> DataFrame:
     return features.design_long(rows, features.DAILY_RECORDS_DESIGN, carry=("cnt", "split"))
 
 
+def per_station(df: DataFrame, task, schema: str) -> DataFrame:
+    """Run ``task`` on each station's rows as one grouped pandas task."""
+    ship_package(df.sparkSession)
+    return df.groupBy("station_id").applyInPandas(task, schema)
+
+
 def _station(group: pd.DataFrame) -> int:
     return int(group["station_id"].iloc[0])
 
@@ -89,7 +95,7 @@ def _ridge_forecast(group: pd.DataFrame) -> pd.DataFrame:
 
 def ridge_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Ridge (alpha 10) fitted on each station's training year, predicting its test-year days."""
-    scored = rollup_design(spark, root).groupBy("station_id").applyInPandas(_ridge_forecast, FORECAST_SCHEMA)
+    scored = per_station(rollup_design(spark, root), _ridge_forecast, FORECAST_SCHEMA)
     return evaluate.residuals(scored, "cnt_actual", "cnt_predicted")
 
 
@@ -153,7 +159,7 @@ def _ols_rollup(group: pd.DataFrame) -> pd.DataFrame:
 def ols_control(spark: SparkSession, root: str) -> DataFrame:
     """Least squares (minimum norm, unstandardised, intercept) on each station's training year,
     with fitted values and residuals of training rows and predictions of test rows."""
-    return rollup_design(spark, root).groupBy("station_id").applyInPandas(_ols_rollup, OLS_SCHEMA)
+    return per_station(rollup_design(spark, root), _ols_rollup, OLS_SCHEMA)
 
 
 def _train_residuals(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +235,7 @@ DESIGN_TESTS_SCHEMA_COLUMNS = [c.strip().split(" ")[0] for c in DESIGN_TESTS_SCH
 
 
 def _design_tests_frame(spark: SparkSession, root: str) -> DataFrame:
-    return rollup_design(spark, root).groupBy("station_id").applyInPandas(_design_tests, DESIGN_TESTS_SCHEMA)
+    return per_station(rollup_design(spark, root), _design_tests, DESIGN_TESTS_SCHEMA)
 
 
 def condition_number(spark: SparkSession, root: str) -> DataFrame:
@@ -283,8 +289,9 @@ def _penalty_tuning(group: pd.DataFrame) -> pd.DataFrame:
         for j in range(5):
             end = n - (5 - j) * t
             warm = None
-            for a, alpha in enumerate(TUNING_ALPHAS):
-                model = _fit_family(family, xt[:end], yt[:end], alpha, warm)
+            # Walk the penalties from the largest down, so each lasso fit starts from a sparser neighbour.
+            for a in range(len(TUNING_ALPHAS) - 1, -1, -1):
+                model = _fit_family(family, xt[:end], yt[:end], TUNING_ALPHAS[a], warm)
                 warm = model[3]
                 scores[a] += linear.r2_score(yt[end:end + t], _score(model, xt[end:end + t]))
         scores /= 5.0
@@ -302,7 +309,7 @@ def _penalty_tuning(group: pd.DataFrame) -> pd.DataFrame:
 
 def linear_penalty_tuning(spark: SparkSession, root: str) -> DataFrame:
     """Ridge and lasso penalties tuned per station by expanding-window folds on the training year, scored on test."""
-    return rollup_design(spark, root).groupBy("station_id").applyInPandas(_penalty_tuning, TUNING_SCHEMA)
+    return per_station(rollup_design(spark, root), _penalty_tuning, TUNING_SCHEMA)
 
 
 # ---------------------------------------------------------------- daily records model
@@ -349,12 +356,12 @@ def _ols_fit_statistics(group: pd.DataFrame) -> pd.DataFrame:
 
 def ols_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares estimate, standard error, t, p and 95% interval of every term, per station."""
-    return records_design(spark, root).groupBy("station_id").applyInPandas(_ols_coefficients, COEF_SCHEMA)
+    return per_station(records_design(spark, root), _ols_coefficients, COEF_SCHEMA)
 
 
 def ols_fit_statistics(spark: SparkSession, root: str) -> DataFrame:
     """R², adjusted R², F, log-likelihood, AIC and BIC of each station's full least-squares fit."""
-    return records_design(spark, root).groupBy("station_id").applyInPandas(_ols_fit_statistics, FIT_SCHEMA)
+    return per_station(records_design(spark, root), _ols_fit_statistics, FIT_SCHEMA)
 
 
 REGIME_SCHEMA = "station_id long, regime string, dteday date, cnt long, predicted double"
@@ -386,7 +393,7 @@ def _ols_regimes(group: pd.DataFrame) -> pd.DataFrame:
 
 def ols_overfit_report(spark: SparkSession, root: str) -> DataFrame:
     """Least squares scored on all rows, on training rows, and trained then scored on test."""
-    scored = records_design(spark, root).groupBy("station_id").applyInPandas(_ols_regimes, REGIME_SCHEMA)
+    scored = per_station(records_design(spark, root), _ols_regimes, REGIME_SCHEMA)
     return evaluate.regression_metrics(scored, ["station_id", "regime"], "cnt", "predicted").select(
         "station_id", "regime", F.col("n").alias("n_scored"), "r2", "rmse", "mae"
     )
@@ -417,12 +424,12 @@ def _penalised(family: str, alpha: float):
 
 def ridge_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Ridge (alpha 10) coefficients on the standardised scale, fitted on each station's training rows."""
-    return records_design(spark, root).groupBy("station_id").applyInPandas(_penalised("ridge", RIDGE_ALPHA), PENALISED_SCHEMA)
+    return per_station(records_design(spark, root), _penalised("ridge", RIDGE_ALPHA), PENALISED_SCHEMA)
 
 
 def lasso_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Lasso (alpha 10^1.5) coefficients on the standardised scale, fitted on each station's training rows."""
-    return records_design(spark, root).groupBy("station_id").applyInPandas(_penalised("lasso", LASSO_ALPHA), PENALISED_SCHEMA)
+    return per_station(records_design(spark, root), _penalised("lasso", LASSO_ALPHA), PENALISED_SCHEMA)
 
 
 def _vif_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -465,11 +472,10 @@ def _vif_pruning(group: pd.DataFrame) -> pd.DataFrame:
 
 def variance_inflation(spark: SparkSession, root: str) -> DataFrame:
     """Variance inflation factor of each numeric daily input on each station's training rows."""
-    return _vif_rows(spark, root).groupBy("station_id").applyInPandas(_vif, "station_id long, feature string, vif double")
+    return per_station(_vif_rows(spark, root), _vif, "station_id long, feature string, vif double")
 
 
 def vif_pruning_rounds(spark: SparkSession, root: str) -> DataFrame:
     """Rounds of dropping the highest-VIF feature until every VIF is at most 10."""
-    return _vif_rows(spark, root).groupBy("station_id").applyInPandas(
-        _vif_pruning, "station_id long, round int, n_features int, max_vif double, dropped_feature string"
+    return per_station(_vif_rows(spark, root), _vif_pruning, "station_id long, round int, n_features int, max_vif double, dropped_feature string"
     )
