@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourglass.session import ship_package
+from hourglass.session import fit_partitions, ship_package
 
 EULER_GAMMA = 0.5772156649
 
@@ -188,6 +188,9 @@ def isolation_forest_scores(
     unfilled data), else computed over the rows given.
     """
     keys = list(keys)
+    # Forests cost far more than their rows suggest: spread the series over a
+    # fixed number of partitions, which the windows and the grouping reuse.
+    df = df.repartition(fit_partitions(df.sparkSession), *keys)
     w = Window.partitionBy(*keys)
     meds = [f"__med_{c}" for c in features]
     if all(m in df.columns for m in meds):

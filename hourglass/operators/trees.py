@@ -1,0 +1,280 @@
+"""Regression trees for per-series random forests and gradient-boosted trees.
+
+One series' daily design is small (one row per day), so each of its models is
+grown inside one grouped pandas task while Spark spreads series, folds and
+settings over the cluster.  Trees grow level by level on binned inputs: each
+input is cut at up to ``max_bins - 1`` quantile edges of the fitting rows (at
+every distinct value when there are fewer), and one histogram per level scores
+every candidate split of every open node at once, as in histogram-based
+boosting (Chen and Guestrin 2016) and MLlib's binned trees.
+
+Forests follow Breiman (2001): bootstrap rows, a random subset of inputs per
+node, leaves averaged, impurity-decrease importances normalised per tree.
+Boosting follows Friedman (2001) for squared error, with an L2 leaf penalty,
+row subsampling per round and input subsampling per tree; its importances are
+the average gain of the splits on each input, normalised to sum to 1.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class Bins:
+    """Split candidates per input: a row goes left at bin b of input j when its value <= edges[j][b]."""
+
+    edges: tuple[np.ndarray, ...]
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.array([len(e) + 1 for e in self.edges], dtype=np.int64)
+
+    def codes(self, x: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.searchsorted(e, x[:, j], side="left") for j, e in enumerate(self.edges)]).astype(
+            np.int64
+        )
+
+
+def make_bins(x: np.ndarray, max_bins: int = 64) -> Bins:
+    edges = []
+    for j in range(x.shape[1]):
+        v = np.unique(x[:, j])
+        if len(v) > max_bins:
+            v = np.unique(np.quantile(x[:, j], np.linspace(0.0, 1.0, max_bins + 1)[1:-1], method="lower"))
+            edges.append(v)
+        else:
+            edges.append(v[:-1])
+    return Bins(tuple(edges))
+
+
+@dataclass
+class Tree:
+    feature: np.ndarray  # -1 at a leaf
+    bin: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+    def predict(self, codes: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(codes), dtype=np.int64)
+        live = np.flatnonzero(self.feature[node] >= 0)
+        while len(live):
+            nd = node[live]
+            go_left = codes[live, self.feature[nd]] <= self.bin[nd]
+            node[live] = np.where(go_left, self.left[nd], self.right[nd])
+            live = live[self.feature[node[live]] >= 0]
+        return self.value[node]
+
+
+def grow_tree(
+    codes: np.ndarray,
+    target: np.ndarray,
+    weight: np.ndarray,
+    sizes: np.ndarray,
+    rng: np.random.Generator,
+    max_depth: int | None = None,
+    min_leaf: float = 1.0,
+    max_features: int | None = None,
+    reg_lambda: float = 0.0,
+    allowed: np.ndarray | None = None,
+) -> tuple[Tree, np.ndarray, np.ndarray]:
+    """Grow one least-squares tree; returns the tree and each input's summed gain and split count.
+
+    ``weight`` holds row multiplicities (bootstrap counts or a 0/1 subsample);
+    ``min_leaf`` bounds the weight on each side of a split; ``max_features``
+    inputs are drawn per node from ``allowed`` (all inputs by default).  Leaf
+    values are ``sum(w * y) / (sum(w) + reg_lambda)``.
+
+    The bins of all inputs sit side by side in one flat axis (input j owns
+    ``sizes[j]`` slots), so a level costs one weighted bincount over the rows
+    and one cumulative sum over (open nodes x all bins), with no Python loop
+    over nodes.
+    """
+    p = codes.shape[1]
+    allowed = np.ones(p, dtype=bool) if allowed is None else allowed
+    k = int(allowed.sum()) if max_features is None else min(int(max_features), int(allowed.sum()))
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
+    total = int(sizes.sum())
+    feat_of = np.repeat(np.arange(p), sizes)
+    bin_of = np.arange(total) - starts[feat_of]
+    # The last bin of an input sends every row left, so it is never a split.
+    valid = (bin_of < sizes[feat_of] - 1) & allowed[feat_of]
+    min_leaf = max(float(min_leaf), 1e-12)
+
+    rows = np.flatnonzero(weight > 0)
+    flat = codes[rows] + starts[None, :]
+    cw = weight[rows]
+    cs = cw * target[rows]
+    cap = 2 * len(rows) + 1
+    feature = np.full(cap, -1, dtype=np.int64)
+    bins = np.zeros(cap, dtype=np.int64)
+    left = np.full(cap, -1, dtype=np.int64)
+    right = np.full(cap, -1, dtype=np.int64)
+    value = np.zeros(cap)
+    w0, s0 = cw.sum(), cs.sum()
+    value[0] = s0 / (w0 + reg_lambda) if w0 + reg_lambda > 0 else 0.0
+    n_nodes = 1
+    gains, splits = np.zeros(p), np.zeros(p)
+    frontier = np.array([0], dtype=np.int64)
+    local = np.zeros(len(rows), dtype=np.int64)
+    depth = 0
+    while len(frontier) and len(rows) and (max_depth is None or depth < max_depth):
+        m = len(frontier)
+        idx = (local[:, None] * total + flat).ravel()
+        hw = np.bincount(idx, weights=np.repeat(cw, p), minlength=m * total).reshape(m, total)
+        hs = np.bincount(idx, weights=np.repeat(cs, p), minlength=m * total).reshape(m, total)
+        cwl, csl = np.cumsum(hw, axis=1), np.cumsum(hs, axis=1)
+        base_w = np.concatenate([np.zeros((m, 1)), cwl[:, starts[1:] - 1]], axis=1)
+        base_s = np.concatenate([np.zeros((m, 1)), csl[:, starts[1:] - 1]], axis=1)
+        wl, sl = cwl - base_w[:, feat_of], csl - base_s[:, feat_of]
+        wt = np.bincount(local, weights=cw, minlength=m)[:, None]
+        st = np.bincount(local, weights=cs, minlength=m)[:, None]
+        wr, sr = wt - wl, st - sl
+        ok = (wl >= min_leaf) & (wr >= min_leaf) & valid[None, :]
+        if k < int(allowed.sum()):
+            keys = rng.random((m, p))
+            keys[:, ~allowed] = np.inf
+            chosen = np.argsort(np.argsort(keys, axis=1), axis=1) < k
+            ok &= chosen[:, feat_of]
+        parent = st**2 / (wt + reg_lambda)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = sl**2 / (wl + reg_lambda) + sr**2 / (wr + reg_lambda) - parent
+        gain = np.where(ok, gain, -np.inf)
+        best = gain.argmax(axis=1)
+        at = np.arange(m)
+        best_gain = gain[at, best]
+        do_split = best_gain > 1e-10 * (np.abs(parent[:, 0]) + 1.0)
+        if not do_split.any():
+            break
+        sel = np.flatnonzero(do_split)
+        nodes = frontier[sel]
+        bf, bb = feat_of[best[sel]], bin_of[best[sel]]
+        li = n_nodes + 2 * np.arange(len(sel))
+        feature[nodes], bins[nodes], left[nodes], right[nodes] = bf, bb, li, li + 1
+        wls, sls = wl[sel, best[sel]], sl[sel, best[sel]]
+        wrs, srs = wr[sel, best[sel]], sr[sel, best[sel]]
+        value[li] = sls / (wls + reg_lambda)
+        value[li + 1] = srs / (wrs + reg_lambda)
+        n_nodes += 2 * len(sel)
+        np.add.at(gains, bf, best_gain[sel])
+        np.add.at(splits, bf, 1.0)
+        # Route the rows of split nodes to their children; rows of new leaves drop out.
+        child = np.full(m, -1, dtype=np.int64)
+        child[sel] = 2 * np.arange(len(sel))
+        keep = do_split[local]
+        flat, cw, cs, local = flat[keep], cw[keep], cs[keep], local[keep]
+        rows = rows[keep]
+        node_feat = np.full(m, 0, dtype=np.int64)
+        node_feat[sel] = bf
+        node_cut = np.zeros(m, dtype=np.int64)
+        node_cut[sel] = bb + starts[bf]
+        go_right = flat[np.arange(len(rows)), node_feat[local]] > node_cut[local]
+        local = child[local] + go_right
+        frontier = li[:, None] + np.array([0, 1])[None, :]
+        frontier = frontier.ravel()
+        depth += 1
+    tree = Tree(feature[:n_nodes], bins[:n_nodes], left[:n_nodes], right[:n_nodes], value[:n_nodes])
+    return tree, gains, splits
+
+
+def sqrt_features(p: int) -> int:
+    """The 'sqrt' input subset size: floor(sqrt(p)), at least 1."""
+    return max(1, int(math.floor(math.sqrt(p))))
+
+
+@dataclass
+class Ensemble:
+    """A fitted forest or boosted model on one series' design."""
+
+    bins: Bins
+    trees: list[Tree]
+    base: float
+    scale: float
+    importances: np.ndarray = field(default_factory=lambda: np.zeros(0))
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        codes = self.bins.codes(x)
+        out = np.full(len(x), self.base)
+        for t in self.trees:
+            out += self.scale * t.predict(codes)
+        return out
+
+
+def random_forest(
+    x: np.ndarray,
+    y: np.ndarray,
+    n_trees: int = 300,
+    max_depth: int | None = None,
+    min_leaf: int = 1,
+    max_features: str | int | None = None,
+    seed: int = 42,
+    max_bins: int = 64,
+) -> Ensemble:
+    """Bagged least-squares trees; ``max_features`` is None (all inputs), 'sqrt' or a count."""
+    n, p = x.shape
+    bins = make_bins(x, max_bins)
+    codes, sizes = bins.codes(x), bins.sizes
+    k = sqrt_features(p) if max_features == "sqrt" else max_features
+    rng = np.random.default_rng(seed)
+    trees, imp = [], np.zeros(p)
+    for _ in range(n_trees):
+        w = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)
+        t, g, _ = grow_tree(codes, y, w, sizes, rng, max_depth=max_depth, min_leaf=min_leaf, max_features=k)
+        trees.append(t)
+        if g.sum() > 0:
+            imp += g / g.sum()
+    imp = imp / imp.sum() if imp.sum() > 0 else imp
+    return Ensemble(bins, trees, 0.0, 1.0 / max(n_trees, 1), imp)
+
+
+def boosted_trees(
+    x: np.ndarray,
+    y: np.ndarray,
+    n_rounds: int = 300,
+    max_depth: int = 4,
+    learning_rate: float = 0.05,
+    subsample: float = 1.0,
+    colsample: float = 1.0,
+    seed: int = 42,
+    reg_lambda: float = 1.0,
+    min_leaf: float = 1.0,
+    max_bins: int = 64,
+) -> Ensemble:
+    """Gradient boosting of squared error from the mean, shrunk by ``learning_rate``."""
+    n, p = x.shape
+    bins = make_bins(x, max_bins)
+    codes, sizes = bins.codes(x), bins.sizes
+    rng = np.random.default_rng(seed)
+    base = float(y.mean()) if n else 0.0
+    fitted = np.full(n, base)
+    trees, gains, splits = [], np.zeros(p), np.zeros(p)
+    n_cols = max(1, int(math.floor(colsample * p)))
+    for _ in range(n_rounds):
+        w = np.ones(n) if subsample >= 1.0 else (rng.random(n) < subsample).astype(float)
+        allowed = None
+        if n_cols < p:
+            allowed = np.zeros(p, dtype=bool)
+            allowed[rng.choice(p, n_cols, replace=False)] = True
+        t, g, s = grow_tree(codes, y - fitted, w, sizes, rng, max_depth=max_depth, min_leaf=min_leaf,
+                            reg_lambda=reg_lambda, allowed=allowed)
+        fitted += learning_rate * t.predict(codes)
+        trees.append(t)
+        gains += g
+        splits += s
+    with np.errstate(divide="ignore", invalid="ignore"):
+        avg = np.where(splits > 0, gains / splits, 0.0)
+    imp = avg / avg.sum() if avg.sum() > 0 else avg
+    return Ensemble(bins, trees, base, learning_rate, imp)
+
+
+def fit(family: str, x: np.ndarray, y: np.ndarray, params: dict) -> Ensemble:
+    """Fit a ``'random_forest'`` or ``'boosted_trees'`` ensemble with the given settings."""
+    if family == "random_forest":
+        return random_forest(x, y, **params)
+    if family == "boosted_trees":
+        return boosted_trees(x, y, **params)
+    raise ValueError(f"unknown tree family {family!r}")

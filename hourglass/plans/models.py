@@ -21,7 +21,7 @@ from hourglass.functions import stats
 from hourglass.operators import diagnostics, evaluate, features, linear
 from hourglass.plans.daily import chronological_holdout, repaired_humidity
 from hourglass.plans.splits import yearly_split
-from hourglass.session import run_folder, ship_package
+from hourglass.session import fit_partitions, run_folder, ship_package
 
 log = logging.getLogger("hourglass")
 
@@ -51,10 +51,23 @@ def records_design(spark: SparkSession, root: str) -> DataFrame:
     return features.design_long(rows, features.DAILY_RECORDS_DESIGN, carry=("cnt", "split"))
 
 
+def per_group(df: DataFrame, keys: list[str], task, schema: str) -> DataFrame:
+    """Run ``task`` on each group of ``keys`` as one grouped pandas task.
+
+    A model fit costs far more CPU than its few input rows suggest, so the
+    groups are hash-partitioned to a fixed count tied to the cluster's task
+    slots instead of letting adaptive execution merge the small shuffle into
+    one task; the grouping then reuses that partitioning without a second
+    shuffle.
+    """
+    ship_package(df.sparkSession)
+    n = fit_partitions(df.sparkSession)
+    return df.repartition(n, *keys).groupBy(*keys).applyInPandas(task, schema)
+
+
 def per_station(df: DataFrame, task, schema: str) -> DataFrame:
     """Run ``task`` on each station's rows as one grouped pandas task."""
-    ship_package(df.sparkSession)
-    return df.groupBy("station_id").applyInPandas(task, schema)
+    return per_group(df, ["station_id"], task, schema)
 
 
 def _station(group: pd.DataFrame) -> int:

@@ -49,6 +49,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/hourglass/{name}/{uuid.uuid4().hex}"
 
 
+def fit_partitions(spark: SparkSession) -> int:
+    """Partitions for model-fitting stages: twice the cluster's task slots, at least the shuffle setting."""
+    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 _SHIPPED: set[str] = set()
 
 
