@@ -1,0 +1,121 @@
+"""Tree ensembles: the histogram tree against brute force, and the tree jobs end to end on Spark."""
+
+import numpy as np
+import pytest
+
+from hourglass.operators import trees
+from hourglass.plans import ensembles
+
+
+def _brute_force_stump(x, y):
+    """Best single split by trying every threshold between distinct values (least squares)."""
+    best = (0.0, None, None)
+    sst = ((y - y.mean()) ** 2).sum()
+    for j in range(x.shape[1]):
+        for v in np.unique(x[:, j])[:-1]:
+            left = x[:, j] <= v
+            sse = ((y[left] - y[left].mean()) ** 2).sum() + ((y[~left] - y[~left].mean()) ** 2).sum()
+            if sst - sse > best[0] + 1e-9:
+                best = (sst - sse, j, v)
+    return best
+
+
+def test_stump_matches_brute_force():
+    rng = np.random.default_rng(1)
+    x = np.column_stack([rng.integers(0, 12, 80), rng.normal(size=80), rng.integers(0, 2, 80)]).astype(float)
+    y = 3 * (x[:, 0] > 6) + rng.normal(scale=0.3, size=80)
+    gain, j, v = _brute_force_stump(x, y)
+    bins = trees.make_bins(x, max_bins=256)
+    tree, gains, _ = trees.grow_tree(bins.codes(x), y, np.ones(80), bins.sizes, rng, max_depth=1)
+    assert tree.feature[0] == j
+    assert bins.edges[j][tree.bin[0]] == v
+    assert gains.sum() == pytest.approx(gain)
+    pred = tree.predict(bins.codes(x))
+    left = x[:, j] <= v
+    assert np.allclose(pred[left], y[left].mean()) and np.allclose(pred[~left], y[~left].mean())
+
+
+def test_unlimited_tree_fits_distinct_rows_exactly():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(60, 3))
+    y = rng.normal(size=60)
+    bins = trees.make_bins(x, max_bins=256)
+    tree, _, _ = trees.grow_tree(bins.codes(x), y, np.ones(60), bins.sizes, rng)
+    assert np.allclose(tree.predict(bins.codes(x)), y)
+
+
+def test_min_leaf_and_weights_are_respected():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(100, 2))
+    y = x[:, 0] + rng.normal(scale=0.1, size=100)
+    bins = trees.make_bins(x)
+    codes = bins.codes(x)
+    w = np.zeros(100)
+    w[:50] = 1.0  # only the first half may shape the tree
+    tree, _, _ = trees.grow_tree(codes, y, w, bins.sizes, rng, min_leaf=7)
+    leaf = np.zeros(100, dtype=int)
+    node = np.zeros(100, dtype=int)
+    while (tree.feature[node] >= 0).any():
+        live = tree.feature[node] >= 0
+        f, b = tree.feature[node[live]], tree.bin[node[live]]
+        go_left = codes[np.flatnonzero(live), f] <= b
+        node[live] = np.where(go_left, tree.left[node[live]], tree.right[node[live]])
+    leaf = node
+    counts = np.bincount(leaf[:50], minlength=len(tree.feature))
+    assert counts[tree.feature == -1].min() >= 7
+    assert np.allclose(tree.value[leaf[:50]], [y[:50][leaf[:50] == k].mean() for k in leaf[:50]])
+
+
+def test_forest_importances_and_determinism():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(120, 4))
+    y = 5 * x[:, 2] + rng.normal(scale=0.2, size=120)
+    a = trees.random_forest(x, y, n_trees=20, seed=7)
+    b = trees.random_forest(x, y, n_trees=20, seed=7)
+    assert a.importances.sum() == pytest.approx(1.0)
+    assert int(np.argmax(a.importances)) == 2
+    assert np.array_equal(a.predict(x), b.predict(x))
+    s = trees.random_forest(x, y, n_trees=20, max_features="sqrt", max_depth=3, min_leaf=5, seed=7)
+    assert np.isfinite(s.predict(x)).all()
+
+
+def test_boosting_converges_on_training_rows():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(80, 3))
+    y = np.sin(x[:, 0]) * 10 + x[:, 1]
+    m = trees.boosted_trees(x, y, n_rounds=300, max_depth=4, learning_rate=0.3, reg_lambda=0.0, max_bins=256)
+    assert np.abs(m.predict(x) - y).max() < 0.05
+    assert m.importances.sum() == pytest.approx(1.0)
+    sub = trees.boosted_trees(x, y, n_rounds=50, max_depth=2, subsample=0.7, colsample=0.7, seed=1)
+    assert np.isfinite(sub.predict(x)).all()
+
+
+def test_grids_follow_the_searched_settings():
+    assert len(ensembles.FOREST_GRID) == 24
+    assert len(ensembles.BOOSTED_GRID) == 48
+    assert len({tuple(sorted((k, str(v)) for k, v in p.items())) for p in ensembles.BOOSTED_GRID}) == 48
+    assert all(p["n_trees"] == 300 for p in ensembles.FOREST_GRID)
+
+
+def test_tree_jobs_on_small_tables(spark, sf0001):
+    imp = ensembles.random_forest_importances(spark, sf0001).toPandas()
+    assert (imp.groupby("station_id")["rank"].max() <= ensembles.TOP_K).all()
+    assert (imp.groupby("station_id")["importance"].apply(lambda s: s.is_monotonic_decreasing)).all()
+    report = ensembles.tree_overfit_report(spark, sf0001).toPandas()
+    assert set(report["regime"]) <= {"all_on_all", "train_on_train", "train_on_test"}
+    assert set(report["model"]) == {"random_forest", "boosted_trees"}
+
+
+def test_search_picks_first_best_setting(spark, sf0001):
+    cv = ensembles.search(spark, sf0001, ensembles.BOOSTED).toPandas()
+    assert (cv.groupby("station_id")["setting"].count() == len(ensembles.BOOSTED_GRID)).all()
+    for _, g in cv.groupby("station_id"):
+        best = g[g["is_best"]]
+        assert len(best) == 1
+        top = g["cv_r2"].max()
+        assert best["setting"].iloc[0] == g[g["cv_r2"] == top]["setting"].min()
+
+
+def test_tree_jobs_tolerate_odd_rows(spark, odd):
+    out = ensembles.tree_overfit_report(spark, odd).toPandas()
+    assert out["n_scored"].gt(0).all()
