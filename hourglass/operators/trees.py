@@ -70,6 +70,28 @@ class Tree:
         return self.value[node]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The bins of all inputs side by side on one flat axis; input j owns ``sizes[j]`` slots from ``starts[j]``."""
+
+    sizes: np.ndarray
+    starts: np.ndarray
+    feat_of: np.ndarray
+    bin_of: np.ndarray
+    splittable: np.ndarray  # the last bin of an input sends every row left, so it is never a split
+
+    @staticmethod
+    def of(sizes: np.ndarray) -> "Layout":
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
+        feat_of = np.repeat(np.arange(len(sizes)), sizes)
+        bin_of = np.arange(int(sizes.sum())) - starts[feat_of]
+        return Layout(sizes, starts, feat_of, bin_of, bin_of < sizes[feat_of] - 1)
+
+    @property
+    def total(self) -> int:
+        return len(self.feat_of)
+
+
 def grow_tree(
     codes: np.ndarray,
     target: np.ndarray,
@@ -81,6 +103,7 @@ def grow_tree(
     max_features: int | None = None,
     reg_lambda: float = 0.0,
     allowed: np.ndarray | None = None,
+    layout: Layout | None = None,
 ) -> tuple[Tree, np.ndarray, np.ndarray]:
     """Grow one least-squares tree; returns the tree and each input's summed gain and split count.
 
@@ -89,24 +112,21 @@ def grow_tree(
     inputs are drawn per node from ``allowed`` (all inputs by default).  Leaf
     values are ``sum(w * y) / (sum(w) + reg_lambda)``.
 
-    The bins of all inputs sit side by side in one flat axis (input j owns
-    ``sizes[j]`` slots), so a level costs one weighted bincount over the rows
-    and one cumulative sum over (open nodes x all bins), with no Python loop
-    over nodes.
+    The bins of all inputs sit side by side in one flat axis (see ``Layout``),
+    so a level costs one weighted bincount over the rows and one cumulative sum
+    over (open nodes x all bins), with no Python loop over nodes.
     """
     p = codes.shape[1]
-    allowed = np.ones(p, dtype=bool) if allowed is None else allowed
-    k = int(allowed.sum()) if max_features is None else min(int(max_features), int(allowed.sum()))
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
-    total = int(sizes.sum())
-    feat_of = np.repeat(np.arange(p), sizes)
-    bin_of = np.arange(total) - starts[feat_of]
-    # The last bin of an input sends every row left, so it is never a split.
-    valid = (bin_of < sizes[feat_of] - 1) & allowed[feat_of]
+    lay = layout if layout is not None else Layout.of(sizes)
+    total, feat_of, bin_of = lay.total, lay.feat_of, lay.bin_of
+    n_allowed = p if allowed is None else int(allowed.sum())
+    valid = lay.splittable if allowed is None else lay.splittable & allowed[feat_of]
+    k = n_allowed if max_features is None else min(int(max_features), n_allowed)
+    seg_end = lay.starts[1:] - 1
     min_leaf = max(float(min_leaf), 1e-12)
 
     rows = np.flatnonzero(weight > 0)
-    flat = codes[rows] + starts[None, :]
+    flat = codes[rows] + lay.starts[None, :]
     cw = weight[rows]
     cs = cw * target[rows]
     cap = 2 * len(rows) + 1
@@ -124,20 +144,22 @@ def grow_tree(
     depth = 0
     while len(frontier) and len(rows) and (max_depth is None or depth < max_depth):
         m = len(frontier)
-        idx = (local[:, None] * total + flat).ravel()
+        idx = (flat + (local * total)[:, None]).ravel()
         hw = np.bincount(idx, weights=np.repeat(cw, p), minlength=m * total).reshape(m, total)
         hs = np.bincount(idx, weights=np.repeat(cs, p), minlength=m * total).reshape(m, total)
         cwl, csl = np.cumsum(hw, axis=1), np.cumsum(hs, axis=1)
-        base_w = np.concatenate([np.zeros((m, 1)), cwl[:, starts[1:] - 1]], axis=1)
-        base_s = np.concatenate([np.zeros((m, 1)), csl[:, starts[1:] - 1]], axis=1)
-        wl, sl = cwl - base_w[:, feat_of], csl - base_s[:, feat_of]
-        wt = np.bincount(local, weights=cw, minlength=m)[:, None]
-        st = np.bincount(local, weights=cs, minlength=m)[:, None]
+        # Running sums over the flat axis minus the sum up to the end of the previous input's segment.
+        zero = np.zeros((m, 1))
+        wl = cwl - np.concatenate([zero, cwl[:, seg_end]], axis=1)[:, feat_of]
+        sl = csl - np.concatenate([zero, csl[:, seg_end]], axis=1)[:, feat_of]
+        first = int(lay.sizes[0])
+        wt, st = cwl[:, first - 1:first], csl[:, first - 1:first]
         wr, sr = wt - wl, st - sl
-        ok = (wl >= min_leaf) & (wr >= min_leaf) & valid[None, :]
-        if k < int(allowed.sum()):
+        ok = (wl >= min_leaf) & (wr >= min_leaf) & valid
+        if k < n_allowed:
             keys = rng.random((m, p))
-            keys[:, ~allowed] = np.inf
+            if allowed is not None:
+                keys[:, ~allowed] = np.inf
             chosen = np.argsort(np.argsort(keys, axis=1), axis=1) < k
             ok &= chosen[:, feat_of]
         parent = st**2 / (wt + reg_lambda)
@@ -152,30 +174,28 @@ def grow_tree(
             break
         sel = np.flatnonzero(do_split)
         nodes = frontier[sel]
-        bf, bb = feat_of[best[sel]], bin_of[best[sel]]
+        bs = best[sel]
+        bf, bb = feat_of[bs], bin_of[bs]
         li = n_nodes + 2 * np.arange(len(sel))
         feature[nodes], bins[nodes], left[nodes], right[nodes] = bf, bb, li, li + 1
-        wls, sls = wl[sel, best[sel]], sl[sel, best[sel]]
-        wrs, srs = wr[sel, best[sel]], sr[sel, best[sel]]
-        value[li] = sls / (wls + reg_lambda)
-        value[li + 1] = srs / (wrs + reg_lambda)
+        value[li] = sl[sel, bs] / (wl[sel, bs] + reg_lambda)
+        value[li + 1] = sr[sel, bs] / (wr[sel, bs] + reg_lambda)
         n_nodes += 2 * len(sel)
-        np.add.at(gains, bf, best_gain[sel])
-        np.add.at(splits, bf, 1.0)
+        gains += np.bincount(bf, weights=best_gain[sel], minlength=p)
+        splits += np.bincount(bf, minlength=p)
         # Route the rows of split nodes to their children; rows of new leaves drop out.
         child = np.full(m, -1, dtype=np.int64)
         child[sel] = 2 * np.arange(len(sel))
+        node_feat = np.zeros(m, dtype=np.int64)
+        node_feat[sel] = bf
+        node_cut = np.zeros(m, dtype=np.int64)
+        node_cut[sel] = bs
         keep = do_split[local]
         flat, cw, cs, local = flat[keep], cw[keep], cs[keep], local[keep]
         rows = rows[keep]
-        node_feat = np.full(m, 0, dtype=np.int64)
-        node_feat[sel] = bf
-        node_cut = np.zeros(m, dtype=np.int64)
-        node_cut[sel] = bb + starts[bf]
         go_right = flat[np.arange(len(rows)), node_feat[local]] > node_cut[local]
         local = child[local] + go_right
-        frontier = li[:, None] + np.array([0, 1])[None, :]
-        frontier = frontier.ravel()
+        frontier = (li[:, None] + np.array([0, 1])).ravel()
         depth += 1
     tree = Tree(feature[:n_nodes], bins[:n_nodes], left[:n_nodes], right[:n_nodes], value[:n_nodes])
     return tree, gains, splits
@@ -220,10 +240,12 @@ def random_forest(
     codes, sizes = bins.codes(x), bins.sizes
     k = sqrt_features(p) if max_features == "sqrt" else max_features
     rng = np.random.default_rng(seed)
+    layout = Layout.of(sizes)
     trees, imp = [], np.zeros(p)
     for _ in range(n_trees):
         w = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)
-        t, g, _ = grow_tree(codes, y, w, sizes, rng, max_depth=max_depth, min_leaf=min_leaf, max_features=k)
+        t, g, _ = grow_tree(codes, y, w, sizes, rng, max_depth=max_depth, min_leaf=min_leaf, max_features=k,
+                            layout=layout)
         trees.append(t)
         if g.sum() > 0:
             imp += g / g.sum()
@@ -253,6 +275,7 @@ def boosted_trees(
     fitted = np.full(n, base)
     trees, gains, splits = [], np.zeros(p), np.zeros(p)
     n_cols = max(1, int(math.floor(colsample * p)))
+    layout = Layout.of(sizes)
     for _ in range(n_rounds):
         w = np.ones(n) if subsample >= 1.0 else (rng.random(n) < subsample).astype(float)
         allowed = None
@@ -260,7 +283,7 @@ def boosted_trees(
             allowed = np.zeros(p, dtype=bool)
             allowed[rng.choice(p, n_cols, replace=False)] = True
         t, g, s = grow_tree(codes, y - fitted, w, sizes, rng, max_depth=max_depth, min_leaf=min_leaf,
-                            reg_lambda=reg_lambda, allowed=allowed)
+                            reg_lambda=reg_lambda, allowed=allowed, layout=layout)
         fitted += learning_rate * t.predict(codes)
         trees.append(t)
         gains += g

@@ -50,8 +50,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def fit_partitions(spark: SparkSession) -> int:
-    """Partitions for model-fitting stages: twice the cluster's task slots, at least the shuffle setting."""
-    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions for model-fitting stages: four per task slot of the cluster, at least the shuffle setting.
+
+    Fits vary in cost, so several partitions per slot let the scheduler even out the load.
+    """
+    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 _SHIPPED: set[str] = set()
