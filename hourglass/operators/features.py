@@ -68,16 +68,21 @@ def design_long(df: DataFrame, spec: DesignSpec, carry: Sequence[str] = ()) -> D
     0, and 0 in all its columns when the row's value is NULL.  ``pos`` orders
     features: plain inputs first, then each nominal column's levels ascending.
     """
-    levels = category_levels(df, spec)
     keys = list(spec.keys)
     base = [*keys, spec.date, *carry]
+    # Each series' kept levels as window aggregates over the series partition: no
+    # self-join, so the input lineage is computed once.
+    series = Window.partitionBy(*keys)
+    rows = df.withColumns({
+        f"__lv_{c}": F.slice(F.array_sort(F.collect_set(F.col(c).cast("int")).over(series)), 2, 1 << 20)
+        for c in spec.nominal
+    })
     plain = F.array(
         *[
             F.struct(F.lit(c).alias("feature"), F.lit(i * 1000).alias("pos"), F.col(c).cast("double").alias("value"))
             for i, c in enumerate(spec.continuous)
         ]
     )
-    rows = df.join(levels.select(*keys, *[F.col(c).alias(f"__lv_{c}") for c in spec.nominal]), keys, "left")
     parts = [plain]
     for j, c in enumerate(spec.nominal):
         pos0 = (len(spec.continuous) + j) * 1000

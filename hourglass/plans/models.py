@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.functions import stats
-from hourglass.operators import diagnostics, evaluate, features, linear
+from hourglass.operators import diagnostics, evaluate, features, linear, ordering
 from hourglass.plans.daily import chronological_holdout, repaired_humidity
 from hourglass.plans.splits import yearly_split
 from hourglass.session import fit_partitions, run_folder, ship_package
@@ -46,8 +46,7 @@ def rollup_design(spark: SparkSession, root: str) -> DataFrame:
 
 def records_design(spark: SparkSession, root: str) -> DataFrame:
     """Long-form design of the humidity-repaired daily records with each row's chronological split."""
-    split = chronological_holdout(spark, root).select("station_id", "dteday", "split")
-    rows = repaired_humidity(spark, root).join(split, ["station_id", "dteday"])
+    rows = ordering.chronological_split(repaired_humidity(spark, root), ["station_id"], "dteday")
     return features.design_long(rows, features.DAILY_RECORDS_DESIGN, carry=("cnt", "split"))
 
 
