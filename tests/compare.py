@@ -71,7 +71,7 @@ def assert_same(spark_df, expected: pd.DataFrame, rtol: float = 1e-7, atol: floa
     got = spark_df.toPandas()
     cols = list(got.columns)
     assert list(expected.columns) == cols, f"columns differ: {list(expected.columns)} vs {cols}"
-    assert len(got) == len(expected), f"row counts differ: spark {len(got)} vs reference {len(expected)}"
+    assert len(got) == len(expected), f"row counts differ: spark {len(got)} vs SQL {len(expected)}"
     float_pos = {i for i, c in enumerate(cols) if got[c].dtype.kind == "f" or expected[c].dtype.kind == "f"}
     order = [cols.index(k) for k in keys] if keys else list(range(len(cols)))
 
