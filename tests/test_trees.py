@@ -119,3 +119,37 @@ def test_search_picks_first_best_setting(spark, sf0001):
 def test_tree_jobs_tolerate_odd_rows(spark, odd):
     out = ensembles.tree_overfit_report(spark, odd).toPandas()
     assert out["n_scored"].gt(0).all()
+
+
+def test_tuning_reports_the_searched_best(spark, sf0001):
+    cv = ensembles.search(spark, sf0001, ensembles.FOREST).toPandas()
+    tuned = ensembles.random_forest_tuning(spark, sf0001).toPandas()
+    assert tuned["station_id"].is_unique
+    for _, row in tuned.iterrows():
+        g = cv[cv["station_id"] == row["station_id"]]
+        best = g[g["is_best"]].iloc[0]
+        assert row["setting"] == best["setting"]
+        assert row["cv_r2"] == pytest.approx(best["cv_r2"])
+        assert 0 <= row["setting"] < len(ensembles.FOREST_GRID)
+        assert row["n_test"] > 0
+
+
+def test_leaderboard_ranks_by_test_r2(spark, sf0001):
+    board = ensembles.tree_model_leaderboard(spark, sf0001).toPandas()
+    assert {"least_squares", "random_forest_default", "boosted_trees_strong"} <= set(board["model"])
+    for _, g in board.groupby("station_id"):
+        g = g.sort_values("rank")
+        assert list(g["rank"]) == list(range(1, len(g) + 1))
+        assert g["test_r2"].is_monotonic_decreasing
+        assert g["model"].is_unique
+
+
+def test_ablation_adds_exactly_the_flag(spark, sf0001):
+    out = ensembles.holiday_buffer_ablation(spark, sf0001).toPandas()
+    for _, g in out.groupby("station_id"):
+        by = g.set_index("variant")
+        assert set(by.index) == {"with_flag", "without_flag"}
+        assert by.loc["with_flag", "n_inputs"] == by.loc["without_flag", "n_inputs"] + 1
+        assert by.loc["with_flag", "n_test"] == by.loc["without_flag", "n_test"]
+        assert 1 <= by.loc["with_flag", "flag_rank"] <= by.loc["with_flag", "n_inputs"]
+        assert np.isnan(by.loc["without_flag", "flag_rank"])
