@@ -143,6 +143,16 @@ def grow_tree(
     local = np.zeros(len(rows), dtype=np.int64)
     depth = 0
     while len(frontier) and len(rows) and (max_depth is None or depth < max_depth):
+        # A node lighter than two leaves can never split: it stays a leaf and its rows drop out.
+        open_ = np.bincount(local, weights=cw, minlength=len(frontier)) >= 2 * min_leaf
+        if not open_.all():
+            if not open_.any():
+                break
+            remap = np.cumsum(open_) - 1
+            keep = open_[local]
+            flat, cw, cs, rows = flat[keep], cw[keep], cs[keep], rows[keep]
+            local = remap[local[keep]]
+            frontier = frontier[open_]
         m = len(frontier)
         idx = (flat + (local * total)[:, None]).ravel()
         hw = np.bincount(idx, weights=np.repeat(cw, p), minlength=m * total).reshape(m, total)
