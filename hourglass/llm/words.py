@@ -1,7 +1,7 @@
 """Words of whole texts as 64-bit hashes, computed for many texts at once.
 
 A word is a longest run of ASCII letters, ASCII digits and non-ASCII
-characters; A-Z count as a-z.
+characters; case does not count.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ import pyarrow.compute as pc
 
 _CODES = np.arange(256)
 _IS_WORD = (_CODES >= 128) | np.isin(_CODES, np.frombuffer(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8))
-_LOWER = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES)
-_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _BACK = pow(_BASE, -1, 2**64)
 _powers = {_BASE: np.ones(1, np.uint64), _BACK: np.ones(1, np.uint64)}
@@ -85,7 +84,7 @@ class Words:
 
 def hash_words(texts: pa.Array) -> Words:
     """The words of ``texts``; a null text has none."""
-    raw, bounds = text_bytes(texts)
+    raw, bounds = text_bytes(pc.utf8_lower(texts))
     if not len(raw):
         return Words(np.empty(0, np.uint64), np.zeros(len(bounds), np.int64))
     inside = _IS_WORD[raw]
