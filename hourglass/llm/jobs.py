@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm import exact, language, notices, packing, sharding, token_table, warc
+from hourglass.llm import exact, language, leaks, near, notices, packing, sharding, token_table, toxicity, warc
 from hourglass.llm.tokens import read_vocabulary
 from hourglass.session import run_folder
 
@@ -70,3 +70,21 @@ def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = run_folder(spark, "tokens")
     token_table.write_token_table(_documents(spark, sf_dir), path, read_vocabulary())
     return token_table.token_checksums(token_table.read_token_table(spark, path))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The benchmark items that documents repeat, with their places: one row for each document and item."""
+    return leaks.find_leaks(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near.near_duplicate_classes(_documents(spark, sf_dir))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity, learned from two thirds of the documents."""
+    docs = _documents(spark, sf_dir)
+    weights = toxicity.learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), _fold(3) != 1)
+    return toxicity.score_toxicity(docs, weights).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
