@@ -83,8 +83,8 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score every document for toxicity, learned from two thirds of the documents."""
+    """Score every document for toxicity, learned from labelled documents of two thirds of the table."""
     docs = _documents(spark, sf_dir)
-    weights = toxicity.learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), _fold(3) != 1)
-    return toxicity.score_toxicity(docs, weights).select(
+    learned = toxicity.learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(_fold(3) != 1))
+    return toxicity.score_toxicity(docs, learned).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -1,7 +1,9 @@
 """Toxicity scores by weak supervision.
 
-Many simple voters, words of a lexicon and patterns of hostile writing, each
-mark some texts.  A generative model of the votes estimates how often each
+Many simple voters, words of a lexicon, word beginnings that labelled toxic
+texts have in common, and patterns of hostile writing, each mark some texts.
+The learned beginnings cover languages and slang that no fixed lexicon knows.
+A generative model of the votes estimates how often each
 voter fires on toxic and on clean texts, and how far voters repeat each other.
 It turns the votes on a sample into posterior labels, and a linear classifier
 trained on these scores whole texts.
@@ -13,9 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourglass.llm.tables import settle
 from hourglass.llm.words import blocks, hash_phrase, hash_words, text_bytes
 from hourglass.session import ship_package
 
@@ -27,7 +30,7 @@ LEXICON = (
 )
 #: Hostile phrases of two words; each is a voter.
 PHRASES = ("shut up", "get lost", "hate you", "go die", "screw you", "you people", "kill yourself", "drop dead")
-_PATTERNS = 6
+_BEGINNINGS = (4, 5, 6, 7)
 _HASHED = 256
 
 
@@ -40,7 +43,7 @@ def _counts(hashes: np.ndarray, owner: np.ndarray, known: np.ndarray, texts: int
     return cells.reshape(texts, len(known))
 
 
-def cast_votes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def cast_votes(texts: pa.Array, beginnings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The votes of all voters on each text (0 or 1), and the share of its words in each of 256 hash slots."""
     words, n = hash_words(texts), len(texts)
     owner, size = words.owner, np.maximum(np.diff(words.ends), 1)
@@ -48,19 +51,24 @@ def cast_votes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     step = np.uint64(0x9E3779B97F4A7C15)
     pairs = words.hashes[:-1] * step + words.hashes[1:]
     known = np.array([hash_phrase(phrase) for phrase in PHRASES])
-    known = known[:, 0] * step + known[:, 1]
     inside = owner[:-1] == owner[1:]
-    phrases = _counts(pairs[inside], owner[:-1][inside], known, n)
+    phrases = _counts(pairs[inside], owner[:-1][inside], known[:, 0] * step + known[:, 1], n)
+    learned = np.zeros((n, len(beginnings)), np.int64)
+    if len(beginnings):
+        for length in _BEGINNINGS:
+            learned += _counts(hash_words(texts, length).hashes, owner, beginnings, n)
 
     raw, ends = text_bytes(texts)
+
     def in_text(mask: np.ndarray) -> np.ndarray:
         return np.diff(np.concatenate([[0], np.cumsum(mask)])[ends])
+
     capitals, small, marks = in_text((raw >= 65) & (raw <= 90)), in_text((raw >= 97) & (raw <= 122)), in_text(raw == 33)
-    total, kinds = insults.sum(axis=1), (insults > 0).sum(axis=1)
-    patterns = np.column_stack([
-        kinds >= 2, total >= 3, total * 50 >= size, capitals > small, marks * 10 > size, (marks > 0) & (total > 0)])
+    total = insults.sum(axis=1)
+    patterns = np.column_stack([(insults > 0).sum(axis=1) >= 2, total >= 3, total * 50 >= size, capitals > small, marks * 10 > size])
     slots = np.bincount(owner * _HASHED + (words.hashes % np.uint64(_HASHED)).astype(np.int64), minlength=n * _HASHED)
-    return np.column_stack([insults > 0, phrases > 0, patterns]).astype(np.float32), (slots.reshape(n, _HASHED) / size[:, None]).astype(np.float32)
+    return (np.column_stack([insults > 0, phrases > 0, patterns, learned > 0]).astype(np.float32),
+            (slots.reshape(n, _HASHED) / size[:, None]).astype(np.float32))
 
 
 @dataclass
@@ -81,8 +89,8 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 30) -> LabelModel:
     """Fit the label model by expectation maximisation; ``labels`` are 0, 1 or NaN where unknown.
 
-    Known labels anchor the two classes.  Without any, texts with votes start
-    as toxic.  A voter that moves together with others within a class counts
+    Known labels anchor the two classes.  Without any, texts that hold a word of
+    the lexicon start as toxic.  A voter that moves together with others within a class counts
     by the inverse of the variance they share with it, the sum of squared correlations.
     """
     known = ~np.isnan(labels)
@@ -119,36 +127,75 @@ def fit_classifier(features: np.ndarray, posterior: np.ndarray, penalty: float =
     return weights
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, taught: Column, sample_texts: int = 10_000) -> np.ndarray:
-    """Classifier weights from a bounded sample of the ``docs`` (doc_id, text) for which ``taught`` holds.
+def find_beginnings(labelled: DataFrame, most: int = 100) -> np.ndarray:
+    """Hashes of up to ``most`` word beginnings that mark the toxic texts of ``labelled`` (toxic, text).
 
-    The sample is the ``sample_texts`` documents with the smallest id hashes;
-    ``labels`` (doc_id, toxic) may cover any part of it.  No documents give a
-    classifier that scores everything 0.5.
+    A beginning counts only if its share of toxic texts could not come about by
+    chance among all the beginnings tried.
     """
-    drawn = F.xxhash64("doc_id", F.lit("toxicity"))
-    picks = docs.where(taught & F.col("doc_id").isNotNull()).select("doc_id").orderBy(drawn, "doc_id").limit(sample_texts)
-    picks = picks.join(labels.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic")), "doc_id", "left")
+    def count(batches):
+        for batch in (part for whole in batches for part in blocks(whole)):
+            toxic = batch.column("toxic").to_numpy() > 0.5
+            for length in _BEGINNINGS:
+                words = hash_words(batch.column("text"), length)
+                order = np.lexsort((words.owner, words.hashes))
+                name, owner = words.hashes[order], words.owner[order]
+                fresh = np.ones(len(name), bool)
+                fresh[1:] = (name[1:] != name[:-1]) | (owner[1:] != owner[:-1])
+                names, which = np.unique(name[fresh], return_inverse=True)
+                marked = np.bincount(which, toxic[owner[fresh]], len(names)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names.view(np.int64)), pa.array(marked), pa.array(np.bincount(which, minlength=len(names)))], ["name", "toxic", "n"])
+
+    texts = labelled.agg(F.avg("toxic").alias("share")).first()
+    if not texts.share or texts.share == 1:
+        return np.empty(0, np.uint64)
+    found = (labelled.mapInArrow(count, "name long, toxic long, n long").groupBy("name")
+             .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))).persist()
+    part = F.least(F.col("toxic") / F.col("n"), F.lit(1 - 1e-9))
+    surprise = F.col("n") * (part * F.log(part / texts.share) + (1 - part) * F.log((1 - part) / (1 - texts.share)))
+    chosen = (found.where("toxic * 4 > n * 3").withColumn("surprise", surprise)
+              .where(F.col("surprise") > np.log(20 * max(found.count(), 1))).orderBy(F.desc("surprise"), "name").limit(most).collect())
+    found.unpersist()
+    return np.array([row.name for row in chosen], np.int64).view(np.uint64)
+
+
+@dataclass
+class Classifier:
+    """The learned word beginnings, and the weights of all votes, word slots and the constant."""
+
+    beginnings: np.ndarray
+    weights: np.ndarray
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = 20_000) -> Classifier:
+    """Learn from a bounded sample of ``docs`` (doc_id, text): the ``sample_texts`` documents of ``labels`` (doc_id, toxic) with the smallest id hashes.
+
+    Null labels teach nothing.  Without labelled documents every text scores 0.5.
+    """
+    picks = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
+             .orderBy(F.xxhash64("doc_id", F.lit("toxicity")), "doc_id").limit(sample_texts))
+    ship_package(docs.sparkSession)
+    labelled = settle(docs.select("doc_id", "text").join(F.broadcast(picks), "doc_id").select("toxic", "text"), "toxicity_sample")
+    beginnings = find_beginnings(labelled)
 
     def features(batches):
         for batch in (part for whole in batches for part in blocks(whole)):
-            votes, words = cast_votes(batch.column("text"))
-            rows = np.column_stack([votes, words])
+            rows = np.column_stack(cast_votes(batch.column("text"), beginnings))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), lists], ["toxic", "features"])
 
-    ship_package(docs.sparkSession)
-    sample = (docs.select("doc_id", "text").join(F.broadcast(picks), "doc_id").select("toxic", "text")
-              .mapInArrow(features, "toxic double, features array<float>").toArrow())
-    width = len(LEXICON) + len(PHRASES) + _PATTERNS
+    sample = labelled.mapInArrow(features, "toxic double, features array<float>").toArrow()
+    width = cast_votes(pa.array([""]), beginnings)[0].shape[1]
     rows = np.concatenate([np.empty(0, np.float32), *(chunk.flatten().to_numpy() for chunk in sample["features"].chunks)]).reshape(-1, width + _HASHED)
-    known = np.array(sample["toxic"].to_pylist(), float)
     if not len(rows):
-        return np.zeros(width + _HASHED + 1)
-    return fit_classifier(rows, fit_label_model(rows[:, :width], known).posterior(rows[:, :width]))
+        return Classifier(beginnings, np.zeros(width + _HASHED + 1))
+    votes = rows[:, :width]
+    posterior = fit_label_model(votes, sample["toxic"].to_numpy()).posterior(votes)
+    return Classifier(beginnings, fit_classifier(rows, posterior))
 
 
-def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+def score_toxicity(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text): doc_id, score.
 
     A null or empty text has no votes and gets the score of a text without
@@ -157,7 +204,7 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """
     def score(batches):
         for batch in (part for whole in batches for part in blocks(whole)):
-            odds = np.column_stack(cast_votes(batch.column("text"))) @ weights[:-1] + weights[-1]
+            odds = np.column_stack(cast_votes(batch.column("text"), classifier.beginnings)) @ classifier.weights[:-1] + classifier.weights[-1]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))], ["doc_id", "score"])
 
     ship_package(docs.sparkSession)

@@ -82,8 +82,8 @@ class Words:
         return Words(mix(total[kept]), np.concatenate([[0], np.cumsum(kept)])[self.ends])
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """The words of ``texts``; a null text has none."""
+def hash_words(texts: pa.Array, beginning: int | None = None) -> Words:
+    """The words of ``texts``, or only the ``beginning`` of each in bytes; a null text has none."""
     raw, bounds = text_bytes(pc.utf8_lower(texts))
     if not len(raw):
         return Words(np.empty(0, np.uint64), np.zeros(len(bounds), np.int64))
@@ -93,6 +93,8 @@ def hash_words(texts: pa.Array) -> Words:
     before = np.concatenate([[False], inside[:-1]]) & ~fresh[:-1]
     after = np.concatenate([inside[1:], [False]]) & ~fresh[1:]
     first, last = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after)
+    if beginning:
+        last = np.minimum(last, first + beginning - 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[raw] * _power_table(_BASE, len(raw)))])
     hashes = (sums[last + 1] - sums[first]) * _power_table(_BACK, len(raw))[first]
     return Words(mix(hashes), np.searchsorted(first, bounds))
