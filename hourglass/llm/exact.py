@@ -2,56 +2,92 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+import zlib
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.llm.tables import settle
+from hourglass.llm.words import text_bytes
+from hourglass.session import ship_package
+
+_SLOTS = 1 << 18
+_SPACES = b" \t\n\x0b\x0c\r"
+
 
-_SLOTS = 1 << 16
+def _without_spaces(texts: pa.Array) -> list[bytes]:
+    """The UTF-8 bytes of each text without ASCII white space; null counts as empty."""
+    raw, ends = text_bytes(texts)
+    raw = raw.tobytes()
+    return [raw[a:b].translate(None, _SPACES) for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
 
-def without_spaces(text: Column | str) -> Column:
-    """The text without ASCII white space; null counts as empty."""
-    return F.translate(F.coalesce(text, F.lit("")), " \t\n\x0b\f\r", "")
+def _slots(texts: list[bytes]) -> np.ndarray:
+    """For each text, the slot of its length and that of its length and beginning."""
+    lengths = [len(text) for text in texts]
+    begun = [zlib.crc32(text[:64], length) for text, length in zip(texts, lengths)]
+    return np.column_stack([np.array(lengths, np.int64) % _SLOTS, _SLOTS + np.array(begun, np.int64) % _SLOTS]).reshape(-1, 2)
 
 
-def _still_repeated(rows: DataFrame, *keys: Column) -> DataFrame:
-    """The rows whose keys may occur in another row.
+def _shared_slots(docs: DataFrame) -> np.ndarray:
+    """Which slots hold two texts or more.
 
-    Keys are counted in a fixed number of slots, so the table that is broadcast
-    holds at most that many small rows and the texts are never shuffled.  A
-    shared slot keeps a row for the next, stricter level; it never loses one.
+    Their number is fixed, so what the workers get does not grow with the
+    corpus.  Texts that share a slot by chance are told apart by the next,
+    stricter level; equal texts always share all slots.
     """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
-    slots = rows.groupBy(slot.alias("slot")).count().where("count > 1").select("slot")
-    return rows.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi").drop("slot")
+    def count(batches):
+        for batch in batches:
+            slots, n = np.unique(_slots(_without_spaces(batch.column("text"))), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(n)], ["slot", "n"])
 
+    shared = np.zeros(2 * _SLOTS, bool)
+    found = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
+    shared[found.select("slot").toArrow()["slot"].to_numpy()] = True
+    return shared
 
-def duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Groups of two or more equal texts of ``docs`` (doc_id, text): text_sha256, keep_id, group_size.
 
-    Texts are equal when they agree after deleting ASCII white space.  The row
-    with the longest original text stays, on ties the one with the smallest
-    doc_id.  Only rows that share their length and beginning with another row
-    are hashed in full.
+def hash_candidates(docs: DataFrame, every_text: bool = False) -> DataFrame:
+    """The texts of ``docs`` (doc_id, text) that may repeat another one: doc_id, chars, text_sha256, candidate.
+
+    Only texts that share their length, and then their beginning, with another
+    are hashed in full.  ``every_text`` adds the others, with candidate false,
+    for callers who need all hashes.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = _still_repeated(rows, F.length(without_spaces("text")))
-    rows = _still_repeated(rows, F.length(without_spaces("text")), F.substring(without_spaces("text"), 1, 64))
-    return (rows.groupBy(F.sha2(without_spaces("text"), 256).alias("text_sha256"))
-            .agg(F.min(F.struct(-F.length("text"), "doc_id")).alias("best"), F.count("*").alias("group_size"))
-            .where("group_size > 1").select("text_sha256", F.col("best.doc_id").alias("keep_id"), "group_size"))
+    ship_package(docs.sparkSession)
+    shared = _shared_slots(docs)
+
+    def hashed(batches):
+        for batch in batches:
+            texts = _without_spaces(batch.column("text"))
+            candidate = shared[_slots(texts)].all(axis=1)
+            hashes = [hashlib.sha256(text).hexdigest() if every_text or may else None for text, may in zip(texts, candidate)]
+            chars = pc.fill_null(pc.utf8_length(batch.column("text")), 0).cast(pa.int64())
+            rows = pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), chars, pa.array(hashes, pa.string()), pa.array(candidate)], ["doc_id", "chars", "text_sha256", "candidate"])
+            yield rows if every_text else rows.filter(rows.column("candidate"))
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        hashed, "doc_id long, chars long, text_sha256 string, candidate boolean")
 
 
 def mark_duplicates(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text): doc_id, keep_id, group_size, kept, text_sha256.
 
-    Null texts count as empty, and empty texts equal each other.  Repeated rows
-    belong to one group and share its keep_id, so all rows with that id are
-    marked as kept.  Other columns are ignored.
+    Texts are equal when they agree after deleting ASCII white space; null
+    texts count as empty.  The row with the most characters stays, on ties the
+    one with the smallest doc_id.  Repeated rows belong to one group and share
+    its keep_id, so all rows with that id are marked as kept.  Other columns
+    are ignored.
     """
-    groups = settle(duplicate_groups(docs), "duplicate_groups")
-    hashed = docs.select("doc_id", F.sha2(without_spaces("text"), 256).alias("text_sha256"))
+    hashed = settle(hash_candidates(docs, every_text=True), "text_hashes")
+    groups = settle(hashed.where("candidate").groupBy("text_sha256")
+                    .agg(F.min(F.struct(-F.col("chars"), "doc_id")).alias("best"), F.count("*").alias("group_size"))
+                    .where("group_size > 1").select("text_sha256", F.col("best.doc_id").alias("keep_id"), "group_size"), "duplicate_groups")
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return hashed.join(groups, "text_sha256", "left").select(
         "doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
