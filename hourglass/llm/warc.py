@@ -136,7 +136,7 @@ def read_archives(index: DataFrame) -> DataFrame:
 
     ship_package(index.sparkSession)
     files = index.select("path").distinct()
-    return files.mapInArrow(read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
+    return files.repartition(max(1, files.count())).mapInArrow(read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
                                   "refers_to long, payload binary")
 
 
