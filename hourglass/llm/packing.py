@@ -96,6 +96,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     ``capacity``.  No pieces give no rows.
     """
     pieces = pieces.drop("rank", "sequence_id", "offset")
+    pieces = settle(pieces, "pieces")
     names, order = pieces.columns, ["length", "doc_id", "piece"]
     ranked = settle(pieces.repartitionByRange(*order).sortWithinPartitions(*order)
                     .withColumn("rank", F.monotonically_increasing_id()), "ranked_pieces")

@@ -11,7 +11,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_CACHED_WORDS = 500_000
+_MARKS = ".,;:!?%&$#*"
+_CACHED_WORDS = 700_000
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -22,7 +23,7 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 class Encoder(dict):
-    """Encodes texts to little-endian 32-bit ids; maps a word after a space to its ids.
+    """Encodes texts to little-endian 32-bit ids; maps a word after a space, or one with the line break before it, to its ids.
 
     A byte-level vocabulary begins a new piece at every single space between two
     other characters.  Texts are cut there and each distinct word is encoded
@@ -39,17 +40,30 @@ class Encoder(dict):
         split = rules["pre_tokenizer"] or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split.get("add_prefix_space") and not rules["normalizer"])
-        self.marks = {mark: self._ids(mark) for mark in ",."}
+        self.marks: dict[str, bytes] = {}
+        # Byte-level vocabularies write a byte as its Latin-1 character if that is printable, else as one from 256 on.
+        hidden = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 255 and byte != 173)]
+        self.letters = {byte: 256 + n for n, byte in enumerate(hidden)}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1] in self.marks and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self.marks[word[-1]]
+        # A line break between two words and marks after a letter begin new pieces too.
+        line = word.find("\n", 1)
+        if line > 0 and not word[line - 1].isspace() and not word[line + 1:line + 2].isspace() and line + 1 < len(word):
+            return self[word[:line]] + self[word[line:]]
+        bare = word.rstrip(_MARKS)
+        if bare != word and bare[-1:].isalpha():
+            marks = word[len(bare):]
+            ids = self[bare] + (self.marks.get(marks) or self.marks.setdefault(marks, self._ids(marks)))
+        elif word.isalpha():
+            # One piece, so only the merges are left to do.
+            piece = (" " + word).encode().decode("latin-1").translate(self.letters)
+            ids = np.array([token.id for token in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
         else:
-            ids = self._ids(" " + word)
-        if len(word) <= 40:
+            ids = self._ids(word if word[0] == "\n" else " " + word)
+        if len(word) <= 40 and len(self) < _CACHED_WORDS:
             self[word] = ids
         return ids
 
@@ -59,13 +73,17 @@ class Encoder(dict):
             return b""
         if not self.by_word:
             return self._ids(text)
-        if len(self) > _CACHED_WORDS:
-            self.clear()
         first, *words = _CUT.split(text)
         return self._ids(first) + b"".join(map(self.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
+_encoder = lru_cache(maxsize=1)(Encoder)
+
+
 def encoder(vocabulary: str) -> Encoder:
-    """This worker's encoder, kept from task to task."""
-    return Encoder(vocabulary)
+    """This worker's encoder; it keeps its words from task to task until it is full."""
+    found = _encoder(vocabulary)
+    if len(found) >= _CACHED_WORDS:
+        found.clear()
+        found.marks.clear()
+    return found
