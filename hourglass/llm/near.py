@@ -140,26 +140,38 @@ def _bands(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", "samples").mapInArrow(split, "doc_id long, bucket long")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Likely pairs (a, b) of distinct ``texts`` (doc_id, samples), in number proportional to the texts.
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """The buckets that distinct ``texts`` (doc_id, samples) share: bucket, n texts in it, doc_id, known.
 
-    All texts of a small bucket are paired.  In a large one, each is paired with
-    the bucket's leader, the text that shares most buckets with others and so
-    is nearest to all, and with a few neighbours.
+    A text is known by the texts that it meets in all its buckets.
     """
     entries = settle(_bands(texts), "near_buckets")
     sizes = settle(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "near_bucket_sizes")
     shared = settle(entries.join(sizes, "bucket"), "near_shared_buckets")
     known = settle(shared.groupBy("doc_id").agg(F.sum("n").alias("known")), "near_popularity")
-    shared = settle(shared.join(known, "doc_id"), "near_ranked_buckets")
-    leaders = settle(shared.where(f"n > {_TOGETHER}").groupBy("bucket")
-                     .agg(F.max(F.struct("known", (-F.col("doc_id")).alias("id"))).alias("best"))
+    return settle(shared.join(known, "doc_id"), "near_ranked_buckets")
+
+
+def leader_pairs(shared: DataFrame) -> DataFrame:
+    """Each text of a bucket with the bucket's best-known text, which is nearest to all: a, b."""
+    leaders = settle(shared.groupBy("bucket").agg(F.max(F.struct("known", (-F.col("doc_id")).alias("id"))).alias("best"))
                      .select("bucket", (-F.col("best.id")).alias("leader")), "near_leaders")
-    led = shared.join(leaders, "bucket").where("doc_id != leader").select(F.col("doc_id").alias("x"), F.col("leader").alias("y"))
+    pairs = shared.join(leaders, "bucket").where("doc_id != leader")
+    return pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+
+
+def neighbour_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Texts that meet in a bucket and are not yet in one class: a, b.
+
+    A large bucket is dealt to tables of about eight, anew for each of its
+    texts' twenty buckets, so the pairs grow with the texts.
+    """
     seat = F.pmod(F.xxhash64("doc_id", "bucket"), F.ceil(F.col("n") / _TOGETHER))
-    tables = shared.groupBy("bucket", seat.alias("seat")).agg(F.collect_list("doc_id").alias("ids")).where("size(ids) > 1")
-    beside = tables.select("ids", F.explode("ids").alias("x")).select("x", F.explode("ids").alias("y")).where("x < y")
-    return led.union(beside).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    one = F.struct(F.coalesce("class_id", "doc_id").alias("class_id"), "doc_id")
+    tables = shared.join(classes, "doc_id", "left").groupBy("bucket", seat.alias("seat")).agg(F.collect_list(one).alias("ids"))
+    pairs = (tables.where("size(array_distinct(ids.class_id)) > 1").select("ids", F.explode("ids").alias("x"))
+             .select("x", F.explode(F.filter("ids", lambda y: (y.class_id != F.col("x.class_id")) & (y.doc_id > F.col("x.doc_id")))).alias("y")))
+    return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
 def _likely(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -223,8 +235,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     signed = settle(sign_texts(docs, rarity), "near_samples")
     usable = signed.where("samples is not null and doc_id is not null")
     texts = settle(usable.groupBy("name1", "name2").agg(F.min_by("samples", "doc_id").alias("samples"), F.min("doc_id").alias("doc_id")), "near_texts")
-    pairs = settle(_likely(candidate_pairs(texts), texts, threshold - 0.25), "near_pairs")
-    links = _verified(pairs, docs.where("doc_id is not null").dropDuplicates(["doc_id"]), rarity, threshold)
+    whole = docs.where("doc_id is not null").join(texts.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        likely = settle(_likely(pairs, texts, threshold - 0.25), "near_pairs")
+        return settle(_verified(likely, whole, rarity, threshold), "near_verified")
+
+    shared = _shared_buckets(texts)
+    links = linked(leader_pairs(shared))
+    links = links.union(linked(neighbour_pairs(shared, connected_classes(links))))
     classes = connected_classes(links)
     named = settle(texts.join(classes, "doc_id", "left").select(
         "name1", "name2", F.coalesce("class_id", "doc_id").alias("class_id")), "near_named_classes")
