@@ -34,12 +34,6 @@ def nan_to_null(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
     return df.withColumns({n: F.nanvl(F.col(n), F.lit(None).cast(df.schema[n].dataType)) for n in names})
 
 
-def is_missing(c: str | Column, floating: bool = True) -> Column:
-    """NULL, or NaN for a floating column."""
-    c = col_of(c)
-    return c.isNull() | F.isnan(c) if floating else c.isNull()
-
-
 def sunday_weekday(d: str | Column) -> Column:
     """Day of week with Sunday = 0 up to Saturday = 6."""
     return (F.dayofweek(col_of(d)) - 1).cast("int")
@@ -96,8 +90,3 @@ def cyclic_pair(c: str | Column, period: float) -> tuple[Column, Column]:
     """Sine and cosine of ``2*pi*c/period``."""
     angle = F.lit(2.0 * math.pi) * col_of(c).cast("double") / F.lit(float(period))
     return F.sin(angle), F.cos(angle)
-
-
-def safe_ratio(num: str | Column, den: str | Column) -> Column:
-    """``num / den`` as a double, NULL when the denominator is 0 or NULL (ANSI-safe)."""
-    return F.try_divide(col_of(num).cast("double"), col_of(den).cast("double"))

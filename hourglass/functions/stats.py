@@ -41,8 +41,8 @@ def _beta_cf(a: float, b: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < _EPS:
-            break
-    return h
+            return h
+    raise ArithmeticError("the incomplete beta function did not converge")
 
 
 def betainc_reg(a: float, b: float, x: float) -> float:

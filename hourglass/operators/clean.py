@@ -14,12 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
-def sentinel_to_null(col: str, value: float) -> Column:
-    """The column with an impossible value (e.g. humidity 0) turned into NULL."""
-    return F.when(F.col(col) != value, F.col(col))
-
-
 def interpolate_linear(
     df: DataFrame, keys: Sequence[str], order: str, col: str, missing: Column | None = None,
     flag_col: str | None = None,
@@ -89,29 +83,3 @@ def fill_by_group(
         total = sum((x.cast("int") for x in filled_now[1:]), filled_now[0].cast("int"))
         out = out.withColumn(count_col, total.cast("int")).drop("__nulls")
     return out
-
-
-def handle_missing(df: DataFrame, keys: Sequence[str], strategy: dict[str, str], max_drop_share: float = 0.05) -> DataFrame:
-    """Drop rows with missing values when few are missing, else fill each column by its strategy.
-
-    ``strategy`` maps a column to ``mean``, ``median`` or ``mode``.  The share
-    of rows with a missing value in those columns decides, per group, whether
-    rows are dropped (share at most ``max_drop_share``) or filled.
-    """
-    w = Window.partitionBy(*keys)
-    any_missing = F.lit(False)
-    for c in strategy:
-        any_missing = any_missing | F.col(c).isNull()
-    share = F.avg(any_missing.cast("double")).over(w)
-    stat = {
-        "mean": lambda c: F.avg(c).over(w),
-        "median": lambda c: F.median(c).over(w),
-        "mode": lambda c: -F.mode(-F.col(c), True).over(w),
-    }
-    fills = {c: F.coalesce(F.col(c), stat[s](c).cast(df.schema[c].dataType)) for c, s in strategy.items()}
-    staged = df.withColumn("__share", share).withColumn("__any", any_missing)
-    dropped = staged.filter(~((F.col("__share") <= max_drop_share) & F.col("__any")))
-    fill_cond = F.col("__share") > max_drop_share
-    return dropped.withColumns({c: F.when(fill_cond, e).otherwise(F.col(c)) for c, e in fills.items()}).drop(
-        "__share", "__any"
-    )

@@ -42,18 +42,11 @@ ROLLUP_DESIGN = DesignSpec(
 )
 
 
-def category_levels(df: DataFrame, spec: DesignSpec) -> DataFrame:
-    """Per series: for each nominal column the sorted levels seen, the smallest dropped."""
-    aggs = [F.array_sort(F.collect_set(F.col(c).cast("int"))).alias(c) for c in spec.nominal]
-    levels = df.groupBy(*spec.keys).agg(*aggs)
-    return levels.select(*spec.keys, *[F.slice(F.col(c), 2, 1 << 20).alias(c) for c in spec.nominal])
-
-
 def _level_feature(c: str, pos0: int):
     def make(level, k):
         return F.struct(
             F.concat(F.lit(f"{c}_"), level.cast("string")).alias("feature"),
-            (F.lit(pos0) + k + 1).alias("pos"),
+            (F.lit(pos0) + k + 1).cast("long").alias("pos"),
             F.when(F.col(c).cast("int") == level, 1.0).otherwise(0.0).alias("value"),
         )
 
@@ -74,22 +67,22 @@ def design_long(df: DataFrame, spec: DesignSpec, carry: Sequence[str] = ()) -> D
     # self-join, so the input lineage is computed once.
     series = Window.partitionBy(*keys)
     rows = df.withColumns({
-        f"__lv_{c}": F.slice(F.array_sort(F.collect_set(F.col(c).cast("int")).over(series)), 2, 1 << 20)
+        f"__lv_{c}": F.filter(F.array_sort(F.collect_set(F.col(c).cast("int")).over(series)), lambda _, n: n > 0)
         for c in spec.nominal
     })
     plain = F.array(
         *[
-            F.struct(F.lit(c).alias("feature"), F.lit(i * 1000).alias("pos"), F.col(c).cast("double").alias("value"))
+            F.struct(F.lit(c).alias("feature"), F.lit(i << 32).cast("long").alias("pos"), F.col(c).cast("double").alias("value"))
             for i, c in enumerate(spec.continuous)
         ]
     )
     parts = [plain]
     for j, c in enumerate(spec.nominal):
-        pos0 = (len(spec.continuous) + j) * 1000
+        pos0 = (len(spec.continuous) + j) << 32
         lv = F.coalesce(F.col(f"__lv_{c}"), F.array().cast("array<int>"))
         parts.append(F.transform(lv, _level_feature(c, pos0)))
     return rows.select(*base, F.explode(F.flatten(F.array(*parts))).alias("f")).select(
-        *base, "f.feature", F.col("f.pos").cast("int").alias("pos"), "f.value"
+        *base, "f.feature", "f.pos", "f.value"
     )
 
 

@@ -112,6 +112,8 @@ def fit_statistics(y: np.ndarray, sse: float, r: int) -> dict:
     """R², adjusted R², F and its p-value, log-likelihood, AIC and BIC; undefined values are None."""
     n = len(y)
     sst = float(((y - y.mean()) ** 2).sum()) if n else 0.0
+    if n <= r or sse <= 1e-20 * float((y**2).sum()):
+        sse = 0.0  # the fit is exact but for rounding
     out = {"n": n, "rank": r, "r2": None, "adj_r2": None, "f_stat": None, "f_pvalue": None,
            "log_likelihood": None, "aic": None, "bic": None, "df_model": r - 1, "df_resid": n - r}
     if sst > 0:
@@ -221,14 +223,11 @@ def lasso_standardized(
         if converged:
             break
         step = min(step * 2, max_sweeps - done) or 1
+    else:
+        raise ArithmeticError(f"the lasso did not converge in {max_sweeps} sweeps")
     return float(y.mean() - mu @ w), w
 
 
-def lasso_objective(z: np.ndarray, y: np.ndarray, b: float, w: np.ndarray, alpha: float) -> float:
-    r = y - b - z @ w
-    return float(r @ r) / (2 * len(y)) + alpha * float(np.abs(w).sum())
-
-
 def r2_score(y: np.ndarray, pred: np.ndarray) -> float:
     """1 - SSE/SST over the scored rows; for a constant label 1 when the fit is exact, else 0."""
     sse = float(((y - pred) ** 2).sum())
@@ -253,7 +252,7 @@ def vif(x: np.ndarray, eps: float = 1e-10) -> np.ndarray:
     """Variance inflation factor of each column; +inf when ``1 - R² < eps`` (including constant columns)."""
     out = np.empty(x.shape[1])
     if x.shape[1] == 1:
-        out[0] = math.inf if np.ptp(x[:, 0]) == 0 else 1.0
+        out[0] = 1.0
         return out
     for j in range(x.shape[1]):
         tol = 1.0 - r2_of_others(x, j)

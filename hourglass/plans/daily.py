@@ -38,7 +38,7 @@ def humidity_repair(spark: SparkSession, root: str, out_path: str | None = None)
     repaired = repaired_humidity(spark, root)
     out_path = out_path or run_folder(spark, "humidity_repair")
     repaired.write.mode("overwrite").parquet(out_path)
-    log.info("humidity repair replaced %d zero values; table written to %s", n_zero, out_path)
+    log.warning("humidity repair replaced %d zero values; table written to %s", n_zero, out_path)
     return spark.read.parquet(out_path)
 
 

@@ -54,7 +54,7 @@ def hourly_to_daily_rollup(spark: SparkSession, root: str, out_path: str | None
     daily.write.mode("overwrite").parquet(out_path)
     written = spark.read.parquet(out_path)
     n_short = rollup.incomplete_periods(written).count()
-    log.info("daily rollup written to %s; %d station-days hold fewer than 24 readings", out_path, n_short)
+    log.warning("daily rollup written to %s; %d station-days hold fewer than 24 readings", out_path, n_short)
     return written
 
 
@@ -162,7 +162,7 @@ def city_daily_demand(spark: SparkSession, root: str) -> DataFrame:
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per reading day: rows, rows arriving more than a day late, their share and the longest delay."""
     hourly = read_hourly(spark, root).filter(F.col("ts").isNotNull())
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
+    delay_us = F.expr("cast(cast(cast(received_at - ts as interval second) as decimal(24, 6)) * 1000000 as long)")
     return (
         hourly.select(F.to_date("ts").alias("dteday"), delay_us.alias("delay_us"))
         .groupBy("dteday")
@@ -187,7 +187,7 @@ def missing_hour_runs(spark: SparkSession, root: str) -> DataFrame:
     """
     hours = read_hourly(spark, root).filter(F.col("ts").isNotNull()).select("station_id", "ts").distinct()
     prev = F.lag("ts").over(Window.partitionBy("station_id").orderBy("ts"))
-    gap_h = F.timestamp_diff("HOUR", F.col("prev"), F.col("ts"))
+    gap_h = F.expr("cast(cast(ts - prev as interval hour) as long)")
     return (
         hours.withColumn("prev", prev)
         .filter(F.col("prev").isNotNull())

@@ -155,6 +155,8 @@ def _ols_rollup(group: pd.DataFrame) -> pd.DataFrame:
     y = w["cnt"].to_numpy(float)
     fit = linear.min_norm_lstsq(linear.with_intercept(x[train]), y[train])
     fitted = linear.with_intercept(x) @ fit.beta
+    if train.sum() <= fit.rank:
+        fitted[train] = y[train]  # the fit is exact but for rounding
     keep = train | (w["split"] == "test").to_numpy()
     return pd.DataFrame(
         {

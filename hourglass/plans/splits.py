@@ -35,7 +35,7 @@ def daily_split_by_year(spark: SparkSession, root: str, out_path: str | None = N
     out_path = out_path or run_folder(spark, "daily_by_year")
     excluded = partitioned_sink(rows.drop("split"), out_path, "yr", [TRAIN_YEAR, TEST_YEAR])
     n_excluded = excluded.count()
-    log.info("yearly split written to %s; %d rows excluded (other or missing year)", out_path, n_excluded)
+    log.warning("yearly split written to %s; %d rows excluded (other or missing year)", out_path, n_excluded)
     return rows
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -31,11 +32,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "hourg
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only when the session names none
-    (a bare local session) is a fresh folder created and registered.
+    It is read from ``spark.checkpoint.dir``.  A local session that names none
+    gets a fresh folder; on a cluster that is an error, since executors do not
+    see each other's local files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="hourglass-")
         log.warning("spark.checkpoint.dir is unset; using %s", root)
         spark.conf.set("spark.checkpoint.dir", root)
