@@ -71,6 +71,8 @@ def gammainc_upper_reg(a: float, x: float) -> float:
             total += term
             if abs(term) < abs(total) * _EPS:
                 break
+        else:
+            raise ArithmeticError("the incomplete gamma series did not converge")
         return max(0.0, 1.0 - total * math.exp(-x + a * math.log(x) - math.lgamma(a)))
     b = x + 1.0 - a
     c = 1.0 / _TINY
@@ -88,6 +90,8 @@ def gammainc_upper_reg(a: float, x: float) -> float:
         h *= delta
         if abs(delta - 1.0) < _EPS:
             break
+    else:
+        raise ArithmeticError("the incomplete gamma fraction did not converge")
     return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
 
 
