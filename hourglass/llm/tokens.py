@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _MARKS = ".,;:!?%&$#*"
-_CACHED_WORDS = 700_000
+_CACHED_WORDS = 1_600_000
 
 
 def read_vocabulary(path: str | None = None) -> str:
