@@ -20,7 +20,7 @@ from hourglass.llm.tokens import encoder
 from hourglass.session import ship_package
 
 LAYOUT = {
-    "compression": "zstd",
+    "compression": "lz4_raw",
     "parquet.writer.version": "PARQUET_2_0",
     "parquet.enable.dictionary": "true",
     "parquet.enable.dictionary#doc_id": "false",
