@@ -1,10 +1,11 @@
 """Model inputs: long-form design matrices with first-level-dropped dummies, scaling, calendar encodings.
 
-The design matrix is built as rows of (keys, row key, feature, position,
-value).  Category levels are found per series with one ``collect_set`` (the
-levels of a category are bounded by its domain), the smallest is dropped, and
-each remaining level becomes a 0/1 feature by ``explode``.  Wide vectors exist
-only at the model boundary.
+``design_long`` publishes the design matrix as rows of (keys, row key, feature,
+position, value).  Category levels are found per series with one ``collect_set``
+(the levels of a category are bounded by its domain), the smallest is dropped,
+and each remaining level becomes a 0/1 feature by ``explode``.  Model fits need no
+such rows: ``model_rows`` keeps one narrow row per day for the shuffle, and
+``encode`` builds the same inputs inside the task that fits the series.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +89,26 @@ def design_long(df: DataFrame, spec: DesignSpec, carry: Sequence[str] = ()) -> D
     )
 
 
+def model_rows(df: DataFrame, spec: DesignSpec, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per day with the columns that ``encode`` needs: plain inputs as doubles, categories as whole numbers."""
+    return df.select(
+        *spec.keys, spec.date, *carry,
+        *[F.col(c).cast("double").alias(c) for c in spec.continuous],
+        *[F.col(c).cast("int").cast("double").alias(c) for c in spec.nominal],
+    )
+
+
+def encode(group: pd.DataFrame, spec: DesignSpec) -> tuple[pd.DataFrame, np.ndarray, list[str]]:
+    """The inputs of ``design_long`` for one series' ``model_rows``: rows in date order, matrix, column names."""
+    rows = group.sort_values(spec.date).reset_index(drop=True)
+    inputs = {c: rows[c].to_numpy(float) for c in spec.continuous}
+    for c in spec.nominal:
+        codes = rows[c].to_numpy(float)
+        for level in np.unique(codes[~np.isnan(codes)])[1:]:
+            inputs[f"{c}_{int(level)}"] = (codes == level).astype(float)
+    return rows, np.column_stack(list(inputs.values())), list(inputs)
+
+
 def standardize(df: DataFrame, keys: Sequence[str], cols: Sequence[str], train: F.Column, suffix: str = "_z") -> DataFrame:
     """Z-scores from the training rows' mean and population deviation (a deviation of 0 counts as 1).
 

@@ -1,16 +1,17 @@
 """Regression jobs: ridge forecasts of the yearly rollup, least-squares controls and diagnostics,
 penalty tuning, and the coefficient, fit and collinearity reports of the daily records.
 
-Design matrices are built in Spark (long form).  Each station's group then goes
-through one grouped pandas task that pivots it and solves the small dense
-problem; everything over rows afterwards (metrics, ranking, residual tests,
-quantiles) is Spark again.
+Spark prepares one row per station-day and groups them by station.  Each group
+goes through one grouped pandas task that encodes its categories and solves the
+small dense problem; everything over rows afterwards (metrics, ranking, residual
+tests, quantiles) is Spark again.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -31,23 +32,24 @@ LASSO_ALPHA = 10.0 ** 1.5
 TUNING_ALPHAS = tuple(10.0 ** (-3 + k / 4) for k in range(25))
 VIF_FEATURES = ("yr", "holiday", "workingday", "temp", "atemp", "hum", "windspeed")
 VIF_THRESHOLD = 10.0
+ROLLUP = features.ROLLUP_DESIGN
+RECORDS = features.DAILY_RECORDS_DESIGN
 
 
 # ---------------------------------------------------------------- designs
 
-def rollup_design(spark: SparkSession, root: str) -> DataFrame:
-    """Long-form design of the yearly rollup model: model rows of the train and test years."""
-    spec = features.ROLLUP_DESIGN
+def rollup_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Model rows of the yearly rollup, one per station-day of the train and test years."""
     rows = yearly_split(spark, root).filter(F.col("split").isin("train", "test"))
-    for c in spec.continuous:
+    for c in ROLLUP.continuous:
         rows = rows.filter(F.col(c).isNotNull())
-    return features.design_long(rows, spec, carry=("cnt", "split", "n_hours_recorded"))
+    return features.model_rows(rows, ROLLUP, carry=("cnt", "split", "n_hours_recorded"))
 
 
-def records_design(spark: SparkSession, root: str) -> DataFrame:
-    """Long-form design of the humidity-repaired daily records with each row's chronological split."""
+def records_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The humidity-repaired daily records, one row per station-day, with each row's chronological split."""
     rows = ordering.chronological_split(repaired_humidity(spark, root), ["station_id"], "dteday")
-    return features.design_long(rows, features.DAILY_RECORDS_DESIGN, carry=("cnt", "split"))
+    return features.model_rows(rows, RECORDS, carry=("cnt", "split"))
 
 
 def per_group(df: DataFrame, keys: list[str], task, schema: str) -> DataFrame:
@@ -73,11 +75,11 @@ def _station(group: pd.DataFrame) -> int:
     return int(group["station_id"].iloc[0])
 
 
-def _matrices(group: pd.DataFrame, extra=("cnt", "split")):
-    w, names = linear.wide(group, extra=extra)
-    x = w[names].to_numpy(dtype=float)
-    model = ~np.isnan(x).any(axis=1)
-    return w[model].reset_index(drop=True), x[model], names
+def station_matrices(group: pd.DataFrame, spec: features.DesignSpec):
+    """A station's model rows in date order, their input matrix and the names of its columns."""
+    rows, x, names = features.encode(group, spec)
+    complete = ~np.isnan(x).any(axis=1)
+    return rows[complete].reset_index(drop=True), x[complete], names
 
 
 # ---------------------------------------------------------------- yearly rollup model
@@ -86,7 +88,7 @@ FORECAST_SCHEMA = "station_id long, dteday date, n_hours_recorded long, cnt_actu
 
 
 def _ridge_forecast(group: pd.DataFrame) -> pd.DataFrame:
-    w, x, _ = _matrices(group, extra=("cnt", "split", "n_hours_recorded"))
+    w, x, _ = station_matrices(group, ROLLUP)
     train = (w["split"] == "train").to_numpy()
     test = (w["split"] == "test").to_numpy()
     if not train.any() or not test.any():
@@ -107,7 +109,7 @@ def _ridge_forecast(group: pd.DataFrame) -> pd.DataFrame:
 
 def ridge_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Ridge (alpha 10) fitted on each station's training year, predicting its test-year days."""
-    scored = per_station(rollup_design(spark, root), _ridge_forecast, FORECAST_SCHEMA)
+    scored = per_station(rollup_rows(spark, root), _ridge_forecast, FORECAST_SCHEMA)
     return evaluate.residuals(scored, "cnt_actual", "cnt_predicted")
 
 
@@ -148,7 +150,7 @@ OLS_SCHEMA = "station_id long, dteday date, role string, cnt long, fitted double
 
 
 def _ols_rollup(group: pd.DataFrame) -> pd.DataFrame:
-    w, x, _ = _matrices(group)
+    w, x, _ = station_matrices(group, ROLLUP)
     train = (w["split"] == "train").to_numpy()
     if not train.any():
         return pd.DataFrame(columns=["station_id", "dteday", "role", "cnt", "fitted", "residual"])
@@ -173,7 +175,7 @@ def _ols_rollup(group: pd.DataFrame) -> pd.DataFrame:
 def ols_control(spark: SparkSession, root: str) -> DataFrame:
     """Least squares (minimum norm, unstandardised, intercept) on each station's training year,
     with fitted values and residuals of training rows and predictions of test rows."""
-    return per_station(rollup_design(spark, root), _ols_rollup, OLS_SCHEMA)
+    return per_station(rollup_rows(spark, root), _ols_rollup, OLS_SCHEMA)
 
 
 def _train_residuals(spark: SparkSession, root: str) -> DataFrame:
@@ -215,7 +217,7 @@ DESIGN_TESTS_SCHEMA = (
 
 
 def _design_tests(group: pd.DataFrame) -> pd.DataFrame:
-    w, x, _ = _matrices(group)
+    w, x, _ = station_matrices(group, ROLLUP)
     train = (w["split"] == "train").to_numpy()
     n = int(train.sum())
     if n == 0:
@@ -249,7 +251,7 @@ DESIGN_TESTS_SCHEMA_COLUMNS = [c.strip().split(" ")[0] for c in DESIGN_TESTS_SCH
 
 
 def _design_tests_frame(spark: SparkSession, root: str) -> DataFrame:
-    return per_station(rollup_design(spark, root), _design_tests, DESIGN_TESTS_SCHEMA)
+    return per_station(rollup_rows(spark, root), _design_tests, DESIGN_TESTS_SCHEMA)
 
 
 def condition_number(spark: SparkSession, root: str) -> DataFrame:
@@ -271,6 +273,11 @@ TUNING_SCHEMA = (
 )
 
 
+def names_of(schema: str) -> list[str]:
+    """The column names of a schema written as ``name type, name type``."""
+    return [column.split()[0] for column in schema.split(",")]
+
+
 def _fit_family(family: str, x: np.ndarray, y: np.ndarray, alpha: float, warm=None):
     mu, sd = linear.scaler(x)
     z = (x - mu) / sd
@@ -281,23 +288,34 @@ def _fit_family(family: str, x: np.ndarray, y: np.ndarray, alpha: float, warm=No
     return mu, sd, b, w
 
 
-def _score(model, x: np.ndarray) -> np.ndarray:
+def score(model, x: np.ndarray) -> np.ndarray:
+    """Predictions of a model from ``tuned_penalties``."""
     mu, sd, b, w = model
     return b + ((x - mu) / sd) @ w
 
 
-def _penalty_tuning(group: pd.DataFrame) -> pd.DataFrame:
-    w, x, _ = _matrices(group)
-    split = w["split"].to_numpy()
-    y = w["cnt"].to_numpy(float)
-    tr, te = split == "train", split == "test"
-    cols = [c.strip().split(" ")[0] for c in TUNING_SCHEMA.split(",")]
+@dataclass(frozen=True)
+class Tuned:
+    """The penalty with the best mean fold R², and the model refitted with it on all training rows."""
+
+    alpha: float
+    cv_r2: float
+    model: tuple
+
+
+def tuned_penalties(group: pd.DataFrame) -> dict[str, Tuned]:
+    """Ridge and lasso of one station tuned by five expanding-window folds over its training rows.
+
+    Empty for stations with fewer than six training rows or without test rows.
+    """
+    w, x, _ = station_matrices(group, ROLLUP)
+    tr = (w["split"] == "train").to_numpy()
     n = int(tr.sum())
-    if n < 6 or not te.any():
-        return pd.DataFrame(columns=cols)
-    xt, yt = x[tr], y[tr]
+    if n < 6 or tr.all():
+        return {}
+    xt, yt = x[tr], w["cnt"].to_numpy(float)[tr]
     t = n // 6
-    out = []
+    found = {}
     for family in ("ridge", "lasso"):
         scores = np.zeros(len(TUNING_ALPHAS))
         for j in range(5):
@@ -307,23 +325,28 @@ def _penalty_tuning(group: pd.DataFrame) -> pd.DataFrame:
             for a in range(len(TUNING_ALPHAS) - 1, -1, -1):
                 model = _fit_family(family, xt[:end], yt[:end], TUNING_ALPHAS[a], warm)
                 warm = model[3]
-                scores[a] += linear.r2_score(yt[end:end + t], _score(model, xt[end:end + t]))
+                scores[a] += linear.r2_score(yt[end:end + t], score(model, xt[end:end + t]))
         scores /= 5.0
         best = int(np.argmax(scores))  # first maximum: the smaller alpha on a tie
-        model = _fit_family(family, xt, yt, TUNING_ALPHAS[best])
-        pred = _score(model, x[te])
-        err = y[te] - pred
-        out.append({
-            "station_id": _station(group), "family": family, "best_alpha": TUNING_ALPHAS[best],
-            "cv_r2": float(scores[best]), "test_r2": linear.r2_score(y[te], pred),
-            "test_rmse": float(np.sqrt((err ** 2).mean())), "test_mae": float(np.abs(err).mean()),
-        })
-    return pd.DataFrame(out, columns=cols)
+        found[family] = Tuned(TUNING_ALPHAS[best], float(scores[best]), _fit_family(family, xt, yt, TUNING_ALPHAS[best]))
+    return found
+
+
+def _penalty_tuning(group: pd.DataFrame) -> pd.DataFrame:
+    w, x, _ = station_matrices(group, ROLLUP)
+    te = (w["split"] == "test").to_numpy()
+    y = w["cnt"].to_numpy(float)[te]
+    out = []
+    for family, tuned in tuned_penalties(group).items():
+        pred = score(tuned.model, x[te])
+        out.append((_station(group), family, tuned.alpha, tuned.cv_r2, linear.r2_score(y, pred),
+                    float(np.sqrt(((y - pred) ** 2).mean())), float(np.abs(y - pred).mean())))
+    return pd.DataFrame(out, columns=names_of(TUNING_SCHEMA))
 
 
 def linear_penalty_tuning(spark: SparkSession, root: str) -> DataFrame:
     """Ridge and lasso penalties tuned per station by expanding-window folds on the training year, scored on test."""
-    return per_station(rollup_design(spark, root), _penalty_tuning, TUNING_SCHEMA)
+    return per_station(rollup_rows(spark, root), _penalty_tuning, TUNING_SCHEMA)
 
 
 # ---------------------------------------------------------------- daily records model
@@ -343,7 +366,7 @@ def _nan_to_none(v):
 
 
 def _ols_coefficients(group: pd.DataFrame) -> pd.DataFrame:
-    w, x, names = _matrices(group)
+    w, x, names = station_matrices(group, RECORDS)
     cols = [c.strip().split(" ")[0] for c in COEF_SCHEMA.split(",")]
     if len(w) == 0:
         return pd.DataFrame(columns=cols)
@@ -357,7 +380,7 @@ def _ols_coefficients(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _ols_fit_statistics(group: pd.DataFrame) -> pd.DataFrame:
-    w, x, _ = _matrices(group)
+    w, x, _ = station_matrices(group, RECORDS)
     cols = [c.strip().split(" ")[0] for c in FIT_SCHEMA.split(",")]
     if len(w) == 0:
         return pd.DataFrame(columns=cols)
@@ -370,19 +393,19 @@ def _ols_fit_statistics(group: pd.DataFrame) -> pd.DataFrame:
 
 def ols_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares estimate, standard error, t, p and 95% interval of every term, per station."""
-    return per_station(records_design(spark, root), _ols_coefficients, COEF_SCHEMA)
+    return per_station(records_rows(spark, root), _ols_coefficients, COEF_SCHEMA)
 
 
 def ols_fit_statistics(spark: SparkSession, root: str) -> DataFrame:
     """R², adjusted R², F, log-likelihood, AIC and BIC of each station's full least-squares fit."""
-    return per_station(records_design(spark, root), _ols_fit_statistics, FIT_SCHEMA)
+    return per_station(records_rows(spark, root), _ols_fit_statistics, FIT_SCHEMA)
 
 
 REGIME_SCHEMA = "station_id long, regime string, dteday date, cnt long, predicted double"
 
 
 def _ols_regimes(group: pd.DataFrame) -> pd.DataFrame:
-    w, x, _ = _matrices(group)
+    w, x, _ = station_matrices(group, RECORDS)
     y = w["cnt"].to_numpy(float)
     tr = (w["split"] == "train").to_numpy()
     te = (w["split"] == "test").to_numpy()
@@ -407,7 +430,7 @@ def _ols_regimes(group: pd.DataFrame) -> pd.DataFrame:
 
 def ols_overfit_report(spark: SparkSession, root: str) -> DataFrame:
     """Least squares scored on all rows, on training rows, and trained then scored on test."""
-    scored = per_station(records_design(spark, root), _ols_regimes, REGIME_SCHEMA)
+    scored = per_station(records_rows(spark, root), _ols_regimes, REGIME_SCHEMA)
     return evaluate.regression_metrics(scored, ["station_id", "regime"], "cnt", "predicted").select(
         "station_id", "regime", F.col("n").alias("n_scored"), "r2", "rmse", "mae"
     )
@@ -418,7 +441,7 @@ PENALISED_SCHEMA = "station_id long, term string, coefficient double"
 
 def _penalised(family: str, alpha: float):
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        w, x, names = _matrices(group)
+        w, x, names = station_matrices(group, RECORDS)
         tr = (w["split"] == "train").to_numpy()
         if not tr.any():
             return pd.DataFrame(columns=["station_id", "term", "coefficient"])
@@ -438,12 +461,12 @@ def _penalised(family: str, alpha: float):
 
 def ridge_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Ridge (alpha 10) coefficients on the standardised scale, fitted on each station's training rows."""
-    return per_station(records_design(spark, root), _penalised("ridge", RIDGE_ALPHA), PENALISED_SCHEMA)
+    return per_station(records_rows(spark, root), _penalised("ridge", RIDGE_ALPHA), PENALISED_SCHEMA)
 
 
 def lasso_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Lasso (alpha 10^1.5) coefficients on the standardised scale, fitted on each station's training rows."""
-    return per_station(records_design(spark, root), _penalised("lasso", LASSO_ALPHA), PENALISED_SCHEMA)
+    return per_station(records_rows(spark, root), _penalised("lasso", LASSO_ALPHA), PENALISED_SCHEMA)
 
 
 def _vif_rows(spark: SparkSession, root: str) -> DataFrame:
