@@ -428,9 +428,14 @@ def _ols_regimes(group: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True)
 
 
+def ols_regimes(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares predictions of the daily records: all_on_all, train_on_train and train_on_test."""
+    return per_station(records_rows(spark, root), _ols_regimes, REGIME_SCHEMA)
+
+
 def ols_overfit_report(spark: SparkSession, root: str) -> DataFrame:
     """Least squares scored on all rows, on training rows, and trained then scored on test."""
-    scored = per_station(records_rows(spark, root), _ols_regimes, REGIME_SCHEMA)
+    scored = ols_regimes(spark, root)
     return evaluate.regression_metrics(scored, ["station_id", "regime"], "cnt", "predicted").select(
         "station_id", "regime", F.col("n").alias("n_scored"), "r2", "rmse", "mae"
     )
