@@ -84,24 +84,60 @@ def value_counts(df: DataFrame, value: Column, name: str) -> DataFrame:
     )
 
 
+def exact_quantiles(vals: DataFrame, groups: Sequence[str], probabilities: Sequence[float], pieces: int = 100) -> DataFrame:
+    """Exact interpolated quantiles ``q`` of ``value`` for a few groups of any size.
+
+    Approximate quantiles cut each group into pieces of similar size.  The rows
+    in each piece tell which pieces hold the wanted ranks, and only those are
+    sorted, so no task holds a whole group.  The groups must be few, such as the
+    columns of a table, as their cuts are broadcast.
+    """
+    groups = list(groups)
+    cuts = vals.groupBy(*groups).agg(
+        F.percentile_approx("value", [i / pieces for i in range(1, pieces)]).alias("cuts"), F.count("value").alias("total"))
+    piece = F.size(F.filter("cuts", lambda cut: cut < F.col("value"))).alias("piece")
+    counts = vals.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(cuts), groups).select(
+        *groups, "value", "n", "total", piece)
+    ranks = [F.lit(p) * (F.col("total") - 1) for p in probabilities]
+    upto = F.sum("n").over(Window.partitionBy(*groups).orderBy("piece"))
+    wanted = F.exists(F.array(*[edge(r) for r in ranks for edge in (F.floor, F.ceil)]),
+                      lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("n")))
+    held = (
+        counts.groupBy(*groups, "piece").agg(F.sum("n").alias("n"), F.first("total").alias("total"))
+        .withColumn("before", upto - F.col("n")).where(wanted).select(*groups, "piece", "before")
+    )
+    inside = F.sum("n").over(Window.partitionBy(*groups, "piece").orderBy("value"))
+    placed = counts.join(F.broadcast(held), [*groups, "piece"]).withColumn("end", F.col("before") + inside)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("end")) & (rank >= F.col("end") - F.col("n")), F.col("value")))
+
+    found = placed.groupBy(*groups).agg(
+        F.first("total").alias("total"),
+        *[at(edge(r)).alias(f"{name}{i}") for i, r in enumerate(ranks) for name, edge in (("low", F.floor), ("high", F.ceil))])
+    between = [F.col(f"low{i}") + (F.col(f"high{i}") - F.col(f"low{i}")) * (r - F.floor(r)) for i, r in enumerate(ranks)]
+    return found.select(*groups, F.array(*between).alias("q"))
+
+
 def quartile_fences(
-    df: DataFrame, keys: Sequence[str], cols: Sequence[str], k: float = 1.5
+    df: DataFrame, keys: Sequence[str], cols: Sequence[str], k: float = 1.5, few_groups: bool = False
 ) -> DataFrame:
     """Per (keys, column): exact interpolated quartiles, Tukey fences, values strictly outside, range.
 
-    The quartiles are one exact ``percentile`` aggregate per group; the
-    outlier count is a second pass over the same unpivoted values, joined to
+    The quartiles are one exact ``percentile`` aggregate per group, or
+    ``exact_quantiles`` where there are ``few_groups`` too large for one task;
+    the outlier count is a second pass over the same unpivoted values, joined to
     the fences on the group key.  No data is changed.
     """
     vals = long_values(df, keys, cols)
     groups = [*keys, "column_name"]
+    spans = [F.min("value").alias("min_value"), F.max("value").alias("max_value")]
+    if few_groups:
+        summary = vals.groupBy(*groups).agg(*spans).join(exact_quantiles(vals, groups, [0.25, 0.75]), groups)
+    else:
+        summary = vals.groupBy(*groups).agg(F.percentile("value", [0.25, 0.75]).alias("q"), *spans)
     stats = (
-        vals.groupBy(*groups)
-        .agg(
-            F.percentile("value", [0.25, 0.75]).alias("q"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
+        summary
         .select(
             *groups,
             F.col("q")[0].alias("q1"),
@@ -116,8 +152,9 @@ def quartile_fences(
             }
         )
     )
+    fences = stats.select(*groups, "lower_fence", "upper_fence")
     outliers = (
-        vals.join(stats.select(*groups, "lower_fence", "upper_fence"), groups)
+        vals.join(F.broadcast(fences) if few_groups else fences, groups)
         .groupBy(*groups)
         .agg(F.count_if((F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))).alias("n_outliers"))
     )
@@ -131,18 +168,18 @@ def quartile_fences(
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per numeric column: Spark type, count, mean, sample deviation, exact quartiles, range, distinct values."""
     types = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(df.schema[c].dataType.simpleString()))])
+    vals = long_values(df, (), cols)
     return (
-        long_values(df, (), cols)
-        .groupBy("column_name")
+        vals.groupBy("column_name")
         .agg(
             F.count("value").alias("n_values"),
             F.avg("value").alias("mean"),
             F.stddev_samp("value").alias("stddev"),
             F.min("value").alias("min_value"),
-            F.percentile("value", [0.25, 0.5, 0.75]).alias("q"),
             F.max("value").alias("max_value"),
             F.count_distinct("value").alias("n_distinct"),
         )
+        .join(exact_quantiles(vals, ["column_name"], [0.25, 0.5, 0.75]), "column_name")
         .select(
             "column_name", types[F.col("column_name")].alias("data_type"), "n_values", "mean", "stddev", "min_value",
             F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),

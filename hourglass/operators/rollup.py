@@ -8,6 +8,8 @@ share of map-side work, and every aggregate is a built-in expression.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +47,11 @@ def default_rules(ts: str = "ts") -> dict[str, Column]:
     return rules
 
 
+def varying_flags(cols: Sequence[str] = CARRY_OVER) -> Column:
+    """How many of the supposedly constant columns take more than one value within the group."""
+    return reduce(add, [F.coalesce(F.min(c) != F.max(c), F.lit(False)).cast("int") for c in cols])
+
+
 def daily_partials(
     hourly: DataFrame, keys: Sequence[str] = SERIES, ts: str = "ts", rules: Mapping[str, Column] | None = None
 ) -> DataFrame:
@@ -69,12 +76,13 @@ def add_day_calendar(daily: DataFrame, date_col: str = "dteday") -> DataFrame:
 
 def rollup_daily(
     hourly: DataFrame, keys: Sequence[str] = SERIES, ts: str = "ts", rules: Mapping[str, Column] | None = None,
-    with_instant: bool = True,
+    with_instant: bool = True, extra: Sequence[str] = (),
 ) -> DataFrame:
     """Roll hourly readings up to one row per series and day.
 
     ``instant`` numbers each series' days 1..n by date.  The window is
     partitioned by series, whose daily rows are bounded by the calendar.
+    ``extra`` names further rules to keep as columns.
     """
     daily = add_day_calendar(daily_partials(hourly, keys, ts, rules))
     cols = [c for c in DAILY_COLUMNS if c != "instant"]
@@ -82,7 +90,7 @@ def rollup_daily(
         w = Window.partitionBy(*keys).orderBy("dteday")
         daily = daily.withColumn("instant", F.row_number().over(w).cast("long"))
         cols = ["instant", *cols]
-    ordered = [*keys, "dteday", *[c for c in cols if c != "dteday"]]
+    ordered = [*keys, "dteday", *[c for c in cols if c != "dteday"], *extra]
     return daily.select(*ordered)
 
 
@@ -127,23 +135,20 @@ def period_coverage(
 ) -> DataFrame:
     """Coverage of every calendar day between each series' first and last reading.
 
-    Days with no readings get a row too: a per-series calendar (at most one row
-    per day of the series' span) is left-joined to the day counts.
+    Days with no readings get a row too: each day with readings also gives the
+    days up to the next one, so the feed is read once.
     """
     counts = (
         hourly.filter(F.col(ts).isNotNull())
         .groupBy(*keys, F.to_date(ts).alias("dteday"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    calendar = (
-        counts.groupBy(*keys)
-        .agg(F.min("dteday").alias("lo"), F.max("dteday").alias("hi"))
-        .select(*keys, F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("dteday"))
-    )
-    n = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
+    last = F.coalesce(F.date_sub("following", 1), "recorded")
     return (
-        calendar.join(counts, [*keys, "dteday"], "left")
-        .withColumn("n_rows", n)
+        counts.withColumnRenamed("dteday", "recorded")
+        .withColumn("following", F.lead("recorded").over(Window.partitionBy(*keys).orderBy("recorded")))
+        .select(*keys, "recorded", "n_rows", F.explode(F.sequence("recorded", last)).alias("dteday"))
+        .withColumn("n_rows", F.when(F.col("dteday") == F.col("recorded"), F.col("n_rows")).otherwise(0).cast("long"))
         .select(
             *keys, "dteday", "n_rows",
             (F.col("n_rows") / F.lit(float(expected))).alias("coverage"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourglass.operators import anomaly, clean
 from hourglass.plans.daily import ANOMALY_FEATURES, SERIES
-from hourglass.sources import read_daily_records
+from hourglass.sources import read_daily_records, read_stations
 
 N_TREES = 300
 MAX_SAMPLES = 256
@@ -97,17 +97,31 @@ def anomaly_detection_explained(spark: SparkSession, root: str) -> DataFrame:
 def anomaly_cause_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Per station and feature: flagged days it explains and their share, zero for features that explain none."""
     s = scored_days(spark, root)
-    per_station = s.groupBy(*SERIES).agg(F.count_if("is_anomaly").alias("n_anomalies"))
-    counts = s.filter("is_anomaly").groupBy(*SERIES, F.col("top_cause").alias("feature")).agg(
-        F.count(F.lit(1)).alias("n_days")
+    counts = s.groupBy(*SERIES).agg(
+        F.count_if("is_anomaly").alias("n_anomalies"),
+        *[F.count_if(F.col("is_anomaly") & (F.col("top_cause") == c)).alias(c) for c in ANOMALY_FEATURES],
     )
-    order = F.array(*[F.struct(F.lit(i + 1).alias("o"), F.lit(c).alias("f")) for i, c in enumerate(ANOMALY_FEATURES)])
-    grid = per_station.select(*SERIES, "n_anomalies", F.explode(order).alias("e")).select(
-        *SERIES, "n_anomalies", F.col("e.o").alias("feature_order"), F.col("e.f").alias("feature")
+    causes = F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.lit(i + 1).alias("feature_order"), F.col(c).alias("n_days"))
+        for i, c in enumerate(ANOMALY_FEATURES)
+    ])
+    return counts.select(*SERIES, "n_anomalies", F.inline(causes)).select(
+        *SERIES, "feature", "feature_order", "n_days",
+        F.try_divide(F.col("n_days").cast("double"), F.col("n_anomalies").cast("double")).alias("share"),
     )
-    return grid.join(counts, [*SERIES, "feature"], "left").select(
-        *SERIES, "feature", "feature_order", F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"),
-        F.try_divide(F.coalesce("n_days", F.lit(0)).cast("double"), F.col("n_anomalies").cast("double")).alias("share"),
+
+
+def city_anomaly_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and day, how many stations flag the day: weather moves a whole city, a fault one station."""
+    cities = read_stations(spark, root).select("station_id", "city_id")
+    share = F.col("n_flagged") / F.col("n_stations")
+    return (
+        scored_days(spark, root).join(cities, "station_id")
+        .groupBy("city_id", "dteday")
+        .agg(F.count(F.lit(1)).alias("n_stations"), F.count_if("is_anomaly").alias("n_flagged"))
+        .withColumn("flagged_share", share)
+        .withColumn("scope", F.when((F.col("n_stations") > 1) & (F.col("n_flagged") > 0),
+                                    F.when(F.col("flagged_share") >= 0.5, "city").otherwise("station")))
     )
 
 

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourglass.functions.columns import calendar_columns, label_lookup, workingday_flag
+from hourglass.functions.columns import calendar_columns, nan_to_null, workingday_flag
 from hourglass.operators import profile, rollup
 from hourglass.session import run_folder
 from hourglass.sources import (
+    csv_scan,
+    csv_sink,
     read_cities,
     read_daily_records,
     read_holidays,
     read_hourly,
     read_weather_codes,
 )
-from hourglass.sources.tables import read_table, HOURLY_SCHEMA
+from hourglass.sources.tables import HOURLY_SCHEMA
+from hourglass.streaming.ingest import best_per_key
 
 log = logging.getLogger("hourglass")
 
@@ -44,18 +47,55 @@ def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
 def hourly_to_daily_rollup(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Roll the hourly feed up to station-days, warn on carry-over conflicts, report short days,
     write the daily table (overwriting) and return it as written."""
-    hourly = read_hourly(spark, root)
-    violations = rollup.carry_over_violations(hourly)
-    n_bad = violations.count()
-    if n_bad:
-        log.warning("carry-over columns vary within %d station-day-column cases; first values are kept", n_bad)
-    daily = rollup.rollup_daily(hourly)
-    out_path = out_path or run_folder(spark, "daily_rollup")
-    daily.write.mode("overwrite").parquet(out_path)
-    written = spark.read.parquet(out_path)
-    n_short = rollup.incomplete_periods(written).count()
-    log.warning("daily rollup written to %s; %d station-days hold fewer than 24 readings", out_path, n_short)
-    return written
+    return write_daily(read_hourly(spark, root), out_path or run_folder(spark, "daily_rollup"))
+
+
+def write_daily(hourly: DataFrame, out_path: str) -> DataFrame:
+    """Write the rollup of ``hourly`` and log its conflicts and short days, which the same pass over the feed counts."""
+    report = Observation("daily rollup")
+    rules = rollup.default_rules() | {"n_conflicts": rollup.varying_flags()}
+    daily = rollup.rollup_daily(hourly, rules=rules, extra=("n_conflicts",)).observe(
+        report,
+        F.coalesce(F.sum("n_conflicts"), F.lit(0)).alias("conflicts"),
+        F.count_if(F.col("n_hours_recorded") < 24).alias("short_days"),
+    )
+    daily.drop("n_conflicts").write.mode("overwrite").parquet(out_path)
+    if report.get["conflicts"]:
+        log.warning("carry-over columns vary within %d station-day-column cases; first values are kept", report.get["conflicts"])
+    log.warning("daily rollup written to %s; %d station-days hold fewer than 24 readings", out_path, report.get["short_days"])
+    return hourly.sparkSession.read.parquet(out_path)
+
+
+def daily_csv_from_csv(spark: SparkSession, feed_path: str, out_path: str) -> DataFrame:
+    """Roll up an hourly feed delivered as CSV files, publish the daily table as CSV and return it as read back.
+
+    Both sides have a header line and declared types.  Earlier contents of
+    ``out_path`` are replaced.
+    """
+    daily = rollup.rollup_daily(nan_to_null(csv_scan(spark, feed_path, HOURLY_SCHEMA)))
+    columns = ["instant", *[c for c in daily.columns if c != "instant"]]
+    csv_sink(daily, out_path, columns)
+    return csv_scan(spark, out_path, daily.select(*columns).schema)
+
+
+def feed_undercount(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals and hours that the hourly feed lacks against the trusted daily records, per station and month."""
+    current = best_per_key(read_hourly(spark, root).where("ts is not null")).where("cnt is not null")
+    hourly = current.groupBy("station_id", F.to_date("ts").alias("dteday")).agg(
+        F.count(F.lit(1)).alias("hours"), F.sum("cnt").alias("found"))
+    daily = read_daily_records(spark, root).dropDuplicates(["station_id", "dteday"]).select("station_id", "dteday", "cnt")
+    hours = F.coalesce("hours", F.lit(0))
+    return (
+        daily.join(hourly, ["station_id", "dteday"], "left")
+        .groupBy("station_id", F.trunc("dteday", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_days"), F.sum(hours).alias("n_hours"),
+            F.sum(F.greatest(24 - hours, F.lit(0))).alias("missing_hours"),
+            F.sum("cnt").alias("cnt_daily"), F.sum(F.coalesce("found", F.lit(0))).alias("cnt_hourly"),
+        )
+        .withColumn("undercount", F.col("cnt_daily") - F.col("cnt_hourly"))
+        .withColumn("undercount_share", F.try_divide(F.col("undercount").cast("double"), F.col("cnt_daily").cast("double")))
+    )
 
 
 def incomplete_days(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourglass.operators import profile
 from hourglass.plans.hourly import daily_rollup
-from hourglass.session import run_folder
+from hourglass.session import run_folder, written
 from hourglass.sources import partitioned_sink
 
 log = logging.getLogger("hourglass")
@@ -31,7 +31,7 @@ def yearly_split(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_split_by_year(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Write the train and test years of the rollup as one output per year and report excluded rows."""
-    rows = yearly_split(spark, root).cache()
+    rows = written(yearly_split(spark, root), "daily_with_split")
     out_path = out_path or run_folder(spark, "daily_by_year")
     excluded = partitioned_sink(rows.drop("split"), out_path, "yr", [TRAIN_YEAR, TEST_YEAR])
     n_excluded = excluded.count()
@@ -58,7 +58,7 @@ def split_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     )
     vals = profile.long_values(rows, ("split",), numeric, drop_nulls=False)
     missing = vals.groupBy("split", "column_name").agg(F.count_if(F.col("value").isNull()).alias("n_missing"))
-    fences = profile.quartile_fences(rows, ("split",), numeric)
+    fences = profile.quartile_fences(rows, ("split",), numeric, few_groups=True)
     other_missing = rows.select(
         "split",
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).isNull().alias("m")) for c in others])).alias("e"),

@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger("hourglass")
 
@@ -53,6 +53,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/hourglass/{name}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared root and return it as read from there."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def fit_partitions(spark: SparkSession) -> int:
     """Partitions for model-fitting stages: four per task slot of the cluster, at least the shuffle setting.
 

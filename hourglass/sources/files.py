@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Zone-free times keep their microseconds.
+LOCAL_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV file or folder with a header; the declared schema wins over inference."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("timestampNTZFormat", LOCAL_TIME)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -27,7 +30,7 @@ def load_time_series(
 
 def csv_sink(df: DataFrame, path: str, columns: Sequence[str], mode: str = "overwrite") -> None:
     """Write the columns in the given order as CSV with a header."""
-    df.select(*columns).write.mode(mode).option("header", True).csv(path)
+    df.select(*columns).write.mode(mode).option("header", True).option("timestampNTZFormat", LOCAL_TIME).csv(path)
 
 
 def partitioned_sink(
