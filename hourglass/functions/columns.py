@@ -7,7 +7,7 @@ code generation and need no Python at run time.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,13 +79,6 @@ def mode_largest(value: str | Column) -> Column:
     return -F.mode(-v, True)
 
 
-def label_lookup(code: str | Column, labels: Mapping[int, str]) -> Column:
-    """Display label of a code; a code without a label is written as its own decimal digits."""
-    c = col_of(code)
-    pairs = [x for k, lab in sorted(labels.items()) for x in (F.lit(k), F.lit(lab))]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), c), c.cast("string"))
-
-
 def cyclic_pair(c: str | Column, period: float) -> tuple[Column, Column]:
     """Sine and cosine of ``2*pi*c/period``."""
     angle = F.lit(2.0 * math.pi) * col_of(c).cast("double") / F.lit(float(period))
