@@ -40,8 +40,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id:
         for batch in batches:
             for first in range(0, len(batch), 500):
                 out = []
-                for doc, text in zip(batch.column("doc_id")[first:first + 500], batch.column("text")[first:first + 500]):
-                    ids = memoryview(tokens.encode(text.as_py()) + end)
+                for doc, found in zip(batch.column("doc_id")[first:first + 500], tokens.encode(batch.column("text")[first:first + 500])):
+                    ids = memoryview(found + end)
                     size, doc = len(ids) // 4, doc.as_py()
                     cuts = [0, *range(size % capacity or capacity, size + 1, capacity)]
                     out += [(doc, n, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]

@@ -46,7 +46,7 @@ def write_token_table(docs: DataFrame, path: str, vocabulary: str, end_id: int =
         for batch in batches:
             texts = batch.column("text")
             for first in range(0, len(batch), 500):
-                ids = [tokens.encode(text.as_py()) + end for text in texts[first:first + 500]]
+                ids = [found + end for found in tokens.encode(texts[first:first + 500])]
                 sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 ends = np.cumsum(sizes)
                 lists = pa.ListArray.from_arrays(

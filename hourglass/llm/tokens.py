@@ -5,12 +5,19 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
+from codecs import charmap_decode
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+# A space at the end of a text or beside other white space, which begins no piece of its own.
+_LOOSE = r" $| [\s\x0B\x1C-\x1F\x{85}\p{Z}]|[\s\x0B\x1C-\x1F\x{85}\p{Z}] "
 _MARKS = ".,;:!?%&$#*"
 _CACHED_WORDS = 1_600_000
 
@@ -36,6 +43,7 @@ class Encoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
         rules = json.loads(vocabulary)
         split = rules["pre_tokenizer"] or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
@@ -43,7 +51,7 @@ class Encoder(dict):
         self.marks: dict[str, bytes] = {}
         # Byte-level vocabularies write a byte as its Latin-1 character if that is printable, else as one from 256 on.
         hidden = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 255 and byte != 173)]
-        self.letters = {byte: 256 + n for n, byte in enumerate(hidden)}
+        self.letters = "".join(chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256))
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -59,22 +67,26 @@ class Encoder(dict):
             ids = self[bare] + (self.marks.get(marks) or self.marks.setdefault(marks, self._ids(marks)))
         elif word.isalpha():
             # One piece, so only the merges are left to do.
-            piece = (" " + word).encode().decode("latin-1").translate(self.letters)
-            ids = np.array([token.id for token in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
+            found = self.merge(charmap_decode((" " + word).encode(), "strict", self.letters)[0])
+            ids = struct.pack(f"<{len(found)}I", *[token.id for token in found])
         else:
             ids = self._ids(word if word[0] == "\n" else " " + word)
         if len(word) <= 40 and len(self) < _CACHED_WORDS:
             self[word] = ids
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text``; none for an empty or null text."""
-        if not text:
-            return b""
-        if not self.by_word:
-            return self._ids(text)
-        first, *words = _CUT.split(text)
-        return self._ids(first) + b"".join(map(self.__getitem__, words))
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each of ``texts``; none for an empty or null text."""
+        loose = pc.match_substring_regex(texts, _LOOSE)
+        for text, odd in zip(texts, loose):
+            text = text.as_py()
+            if not text:
+                yield b""
+            elif not self.by_word:
+                yield self._ids(text)
+            else:
+                first, *words = _CUT.split(text) if odd.as_py() else text.split(" ")
+                yield self._ids(first) + b"".join(map(self.__getitem__, words))
 
 
 _encoder = lru_cache(maxsize=1)(Encoder)

@@ -51,9 +51,9 @@ def empty(spark):
 def test_word_cache_gives_the_ids_of_the_whole_text():
     encoder, draw = Encoder(read_vocabulary()), random.Random(5)
     whole = Tokenizer.from_str(read_vocabulary())
-    for _ in range(3000):
-        text = "".join(draw.choices("abé1日 .,'\n\t%!s ", k=draw.randint(0, 20)))
-        assert encoder.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    texts = ["".join(draw.choices("abé1日ñ .,'\n\t%!s \u3000\xa0\x85\x0b\x1c" if n % 2 else "abé日 ,\n", k=draw.randint(0, 20))) for n in range(20_000)]
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert ids == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
 
 
 def test_packing_is_gapless_and_near_the_lower_bound(docs, empty):
