@@ -81,12 +81,12 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     Texts are equal when they agree after deleting ASCII white space; null
     texts count as empty.  The row with the most characters stays, on ties the
     one with the smallest doc_id.  Repeated rows belong to one group and share
-    its keep_id, so all rows with that id are marked as kept.  Other columns
-    are ignored.
+    its keep_id, so all rows with that id are marked as kept.  A row without
+    doc_id stays only where no equal text has one.  Other columns are ignored.
     """
     hashed = settle(hash_candidates(docs, every_text=True), "text_hashes")
     groups = settle(hashed.where("candidate").groupBy("text_sha256")
-                    .agg(F.min(F.struct(-F.col("chars"), "doc_id")).alias("best"), F.count("*").alias("group_size"))
+                    .agg(F.min(F.struct(F.col("doc_id").isNull(), -F.col("chars"), "doc_id")).alias("best"), F.count("*").alias("group_size"))
                     .where("group_size > 1").select("text_sha256", F.col("best.doc_id").alias("keep_id"), "group_size"), "duplicate_groups")
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return hashed.join(groups, "text_sha256", "left").select(

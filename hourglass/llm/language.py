@@ -110,7 +110,8 @@ def learn_languages(labelled: DataFrame, sample_texts: int = 64, sample_bytes: i
 
     The sample is the document with the smallest hash from each of
     ``sample_texts`` slots, up to ``sample_bytes`` letters a language.  Rows
-    without lang or text teach nothing; at least one language is needed.
+    without lang or text teach nothing; if there are no others, every text is
+    ``und``.
     """
     labelled = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("doc_id", "lang", "text")
     drawn = F.xxhash64("doc_id")
@@ -119,9 +120,7 @@ def learn_languages(labelled: DataFrame, sample_texts: int = 64, sample_bytes: i
     samples: dict[str, list[str]] = {}
     for row in labelled.join(F.broadcast(picks), ["lang", "doc_id"]).orderBy(drawn).collect():
         samples.setdefault(row.lang, []).append(row.text)
-    if not samples:
-        raise ValueError("no labelled text to learn a language from")
-    return build_languages(samples, sample_bytes)
+    return build_languages(samples or {UNDETERMINED: [""]}, sample_bytes)
 
 
 def count_phrases(texts: pa.Array, languages: Languages) -> np.ndarray:
@@ -162,9 +161,10 @@ def identify(docs: DataFrame, languages: Languages) -> DataFrame:
             bits = count_phrases(batch.column("text"), languages) * languages.bits
             odds = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000))
             known = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\p{L}"), False).to_numpy(zero_copy_only=False)
+            found = np.where(known, names[bits.argmin(axis=1)], UNDETERMINED)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.where(known, names[bits.argmin(axis=1)], UNDETERMINED), pa.string()),
-                 pa.array(np.where(known, 1 / odds.sum(axis=1), 0.0))], ["doc_id", "lang_pred", "score"])
+                [batch.column("doc_id"), pa.array(found, pa.string()), pa.array(np.where(found == UNDETERMINED, 0.0, 1 / odds.sum(axis=1)))],
+                ["doc_id", "lang_pred", "score"])
 
     ship_package(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(label, "doc_id long, lang_pred string, score double")

@@ -91,7 +91,7 @@ def match_runs(runs: dict[int, int], capacity: int) -> np.ndarray:
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Place ``pieces`` (any columns, among them doc_id, piece and length) into as few sequences as best fit needs.
 
-    Adds sequence_id and offset, in place of columns so named; the pieces of a sequence follow each other
+    Adds sequence_id and offset, in place of columns so named, and drops one named rank; the pieces of a sequence follow each other
     without a gap from offset 0.  Every length must lie between 1 and
     ``capacity``.  No pieces give no rows.
     """

@@ -34,7 +34,7 @@ def train_dictionary(pages: DataFrame, sample_pages: int = 200, sample_bytes: in
     """
     rows = (pages.where("length(html) > 0").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages))
     sample = (pages.join(F.broadcast(rows), "page_id", "left_semi")
-              .select(F.encode(F.substring("html", 1, sample_bytes), "UTF-8").alias("html")).collect())
+              .select(F.encode(F.substring("html", 1, sample_bytes), "UTF-8").alias("html")).limit(sample_pages).collect())
     try:
         return zstandard.train_dictionary(size, [bytes(row.html) for row in sample]).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -45,13 +45,14 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def make_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One archive record; a revisit keeps the response's header, with the full length, and leaves out the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
+    name = "" if page_id is None else page_id
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{name}>",
         "WARC-Target-URI": "".join((url or "").split()),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "Content-Type": "application/http; msgtype=response",
@@ -80,15 +81,16 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     Returns the index: path, offset and size of each record, with its page_id.
     Only files in the index belong to the archive; a task that is run again
     writes a new file.  A null page counts as empty, and all empty pages have
-    equal payloads.  Of equal payloads the smallest page_id is the response.
-    No pages give no files.  Other columns are ignored.
+    equal payloads.  Of equal payloads the smallest page_id is the response, as
+    are further rows with that id and all rows without one.  No pages give no
+    files.  Other columns are ignored.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     digest = F.sha1(F.encode("html", "UTF-8")).alias("digest")
     repeated = settle(pages.groupBy(digest).agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
                       .where("n > 1").select("digest", "first"), "repeated_pages")
     revisits = (pages.select("page_id", digest).join(repeated, "digest").where("page_id != first")
-                .select("page_id", F.col("first").alias("refers_to")).distinct())
+                .select("page_id", "digest", F.col("first").alias("refers_to")).distinct())
     dictionary = train_dictionary(pages)
 
     def write(batches):
@@ -112,7 +114,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out.close()
 
     ship_package(pages.sparkSession)
-    return settle(pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to")
+    return settle(pages.withColumn("digest", digest).join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
                   .mapInArrow(write, "path string, offset long, size long, page_id long"), "archive_index")
 
 
@@ -145,7 +147,8 @@ _ROW = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes
 
 
 def _page(urn: str | None) -> int | None:
-    return int(urn.strip("<>").rpartition(":")[2]) if urn else None
+    number = (urn or "").strip("<>").rpartition(":")[2]
+    return int(number) if number else None
 
 
 def _row(fields: dict) -> dict:

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -88,6 +89,8 @@ def test_exact_duplicates_match_brute_force(docs, empty, texts):
         assert row.keep_id == min(alike, key=lambda n: (-len(texts[n] or ""), n))
         assert row.text_sha256 == hashlib.sha256(stripped[row.doc_id].encode()).hexdigest()
     assert exact.mark_duplicates(empty).count() == 0
+    nameless = exact.mark_duplicates(docs.sparkSession.createDataFrame([(None, "a  b"), (5, "ab")], "doc_id long, text string"))
+    assert {row.doc_id: row.kept for row in nameless.collect()} == {None: False, 5: True}
 
 
 def test_near_duplicates_share_a_class(docs, empty):
@@ -115,6 +118,8 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     found = {row.doc_id: row for row in language.identify(corpus, language.learn_languages(corpus.where("doc_id < 30"))).collect()}
     assert all(found[n].lang_pred == lang for n, _, lang in rows[30:])
     assert found[98].lang_pred == found[99].lang_pred == "und" and found[98].score == 0
+    untaught = language.learn_languages(corpus.where("lang is null"))
+    assert {(row.lang_pred, row.score) for row in language.identify(corpus, untaught).collect()} == {("und", 0.0)}
 
 
 def test_toxic_texts_score_high_on_held_out_texts(spark, empty):
@@ -141,6 +146,14 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(warc.write_archives(frame.limit(0), run_folder(spark, "test"))).count() == 0
 
 
+def test_archives_keep_pages_that_share_an_id_or_have_none(spark):
+    pages = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "a"), (None, None)]
+    frame = spark.createDataFrame([(page, None, html, 0) for page, html in pages], "page_id long, url string, html string, digest int")
+    found = warc.read_archives(warc.write_archives(frame, run_folder(spark, "test"))).collect()
+    assert Counter((row.page_id, bytes(row.payload), row.refers_to) for row in found) == Counter(
+        [(1, b"a", None), (1, b"a", None), (2, b"", 1), (2, b"b", None), (None, b"a", None), (None, b"", None)])
+
+
 def test_shards_are_near_equal_with_gapless_slots(spark, empty):
     rows = [(n, "same" * 50 if n % 3 else plain(n, n % 40)) for n in range(3000)]
     found = sharding.shard_by_size(spark.createDataFrame([*rows, (3000, None)], "doc_id long, text string"), 8).toPandas()
@@ -176,3 +189,16 @@ def test_pipeline_keeps_clean_documents(spark):
     clean = corpus_pipeline.known_language(spark, docs, folder)
     assert clean.columns == docs.columns
     assert clean.count() == docs.where("doc_id is not null and text rlike '\\\\p{L}'").count()
+
+
+def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, empty):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, empty, folder).count() == 0
+        assert stage(spark, docs, folder).columns == docs.columns
+    assert corpus_pipeline.training_sequences(spark, empty, folder).count() == 0
+    # Of the first text, its copies and its edited version, one stays.
+    kept = docs.withColumn("lang", F.lit("xx"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, folder)
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == [1, 7, 8, 9, 10]
