@@ -4,14 +4,16 @@ Every five words in a row form a shingle, which weighs as often as it occurs
 times the mean rarity of its words.  Improved consistent weighted sampling
 draws shingles so that two texts draw the same one with their weighted Jaccard
 similarity as probability.  Bands of samples gather likely pairs, and the exact
-similarity of the two whole texts decides.  Linked texts form classes.
+similarity of the two whole texts decides.  Linked texts form classes.  Where a
+band gathers too many texts to compare them all, pairs are found by the rare
+shingles that similar texts must share.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.llm.tables import settle
@@ -22,6 +24,8 @@ _SLOTS = 1 << 16
 _BANDS, _ROWS = 10, 3
 _DRAWS = 1 << 14
 _TOGETHER = 8
+_COMMON_SLOTS = 1 << 18
+_WEIGHT_STEP = 0.05
 
 
 def word_rarity(docs: DataFrame) -> np.ndarray:
@@ -164,7 +168,8 @@ def neighbour_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
     """Texts that meet in a bucket and are not yet in one class: a, b.
 
     A large bucket is dealt to tables of about eight, anew for each of its
-    texts' twenty buckets, so the pairs grow with the texts.
+    texts' twenty buckets, so the pairs grow with the texts.  This joins most
+    classes before ``crowded_pairs`` looks for what is left.
     """
     seat = F.pmod(F.xxhash64("doc_id", "bucket"), F.ceil(F.col("n") / _TOGETHER))
     one = F.struct(F.coalesce("class_id", "doc_id").alias("class_id"), "doc_id")
@@ -174,6 +179,80 @@ def neighbour_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
+def _commonness(texts: DataFrame, rarity: np.ndarray) -> np.ndarray:
+    """How many of ``texts`` have a shingle, by hash slot; it only orders shingles, so shared slots cost time but no pairs."""
+    def count(batches):
+        total = np.zeros(_COMMON_SLOTS, np.int64)
+        for batch in (part for whole in batches for part in blocks(whole)):
+            shingles, _ = weighted_shingles(batch.column("text"), rarity)
+            total += np.bincount((shingles.hashes % np.uint64(_COMMON_SLOTS)).astype(np.int64), minlength=_COMMON_SLOTS)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
+
+    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(_COMMON_SLOTS, np.int64)
+    table[found.column("slot").to_numpy()] = found.column("n").to_numpy()
+    return table
+
+
+def _openings(texts: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
+    """The rarest shingles of each text, one of which it shares with every similar text.
+
+    Texts of weights v and w are similar if they share threshold / (1 + threshold)
+    of v + w.  Where the rarest shingle that both have leaves less than that in
+    either text, they are not.  ``reach`` is the greatest weight of a partner
+    for which a shingle leaves enough.
+    """
+    common = _commonness(texts, rarity)
+
+    def open_texts(batches):
+        for batch in (part for whole in batches for part in blocks(whole)):
+            shingles, weights = weighted_shingles(batch.column("text"), rarity)
+            often = common[(shingles.hashes % np.uint64(_COMMON_SLOTS)).astype(np.int64)]
+            owner = shingles.owner
+            order = np.lexsort((shingles.hashes, often, owner))
+            sums = np.concatenate([[0], np.cumsum(weights[order])])
+            total = (sums[shingles.ends[1:]] - sums[shingles.ends[:-1]])[owner]
+            left = sums[shingles.ends[1:]][owner] - sums[:-1]
+            # A little more than needed, for rounding.
+            reach = left * (1 + threshold) / threshold * (1 + 1e-6) - total
+            kept = (reach >= threshold * total) & (often[order] > 1)
+            rows = pa.array(owner[kept])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingles.hashes[order][kept].view(np.int64)), batch.column("doc_id").take(rows), batch.column("class_id").take(rows),
+                 pa.array(total[kept]), pa.array(reach[kept])], ["shingle", "doc_id", "class_id", "weight", "reach"])
+
+    return texts.select("doc_id", "class_id", "text").mapInArrow(
+        open_texts, "shingle long, doc_id long, class_id long, weight double, reach double")
+
+
+def crowded_pairs(texts: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
+    """All pairs of ``texts`` (doc_id, class_id, text) in different classes that can reach ``threshold``: a, b.
+
+    Texts meet at a rare shingle and a range of weights.  Most texts at a
+    common shingle are in one class, so only the others look for partners there.
+    """
+    openings = settle(_openings(texts, rarity, threshold), "near_openings")
+    counts = openings.groupBy("shingle", "class_id").agg(F.count("*").alias("n"))
+    usual = settle(counts.groupBy("shingle").agg(F.max_by("class_id", F.struct("n", "class_id")).alias("usual"), F.count("*").alias("classes"))
+                   .where("classes > 1").select("shingle", "usual"), "near_usual_classes")
+    met = settle(openings.join(usual, "shingle").withColumn("other", F.col("class_id") != F.col("usual")).drop("usual"), "near_meetings")
+
+    def step(weight: str) -> Column:
+        return F.floor(F.log(weight) / _WEIGHT_STEP)
+
+    # The lighter text of a pair looks for the heavier one.
+    light = (met.where("reach >= weight").withColumn("step", F.explode(F.sequence(step("weight"), step("reach"))))
+             .withColumn("seeks", F.explode(F.when(F.col("other"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True))))))
+    heavy = met.withColumn("step", step("weight")).withColumnRenamed("other", "seeks")
+    light, heavy = settle(light.drop("other"), "near_light").alias("x"), settle(heavy, "near_heavy").alias("y")
+    similar = ((F.col("x.class_id") != F.col("y.class_id")) & (F.col("y.weight") >= F.col("x.weight") * (1 - 1e-6))
+               & (F.col("y.weight") <= F.col("x.reach")) & (F.col("x.weight") <= F.col("y.reach")))
+    keys = [F.col(f"x.{name}") == F.col(f"y.{name}") for name in ("shingle", "step", "seeks")]
+    pairs = light.join(heavy, [*keys, similar])
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def _likely(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs whose samples agree in at least the share ``least``."""
     def agree(batches):
@@ -245,6 +324,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     links = linked(leader_pairs(shared))
     links = links.union(linked(neighbour_pairs(shared, connected_classes(links))))
     classes = connected_classes(links)
+    crowded = whole.join(shared.where(F.col("n") > _TOGETHER).select("doc_id").distinct(), "doc_id").join(classes, "doc_id", "left")
+    crowded = settle(crowded.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "text"), "near_crowded")
+    rest = settle(crowded_pairs(crowded, rarity, threshold), "near_crowded_pairs")
+    classes = connected_classes(links.union(settle(_verified(rest, crowded, rarity, threshold), "near_verified")))
     named = settle(texts.join(classes, "doc_id", "left").select(
         "name1", "name2", F.coalesce("class_id", "doc_id").alias("class_id")), "near_named_classes")
     joined = signed.withColumn("usable", F.expr("samples is not null and doc_id is not null")).drop("samples").join(

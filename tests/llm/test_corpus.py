@@ -100,6 +100,23 @@ def test_near_duplicates_share_a_class(docs, empty):
     assert near.near_duplicate_classes(empty).count() == 0
 
 
+def test_similar_pairs_are_found_among_many_texts_with_the_same_boilerplate(spark):
+    # Invented pages: a long shared part, and an own part that only the two pages of a pair have in common.
+    shared, rows = words(900, 450), []
+    for n in range(200):
+        own = words(1000 + n, 12)
+        rows += [(2 * n, " ".join(shared + own + words(5000 + n, 5))), (2 * n + 1, " ".join(shared + own + words(7000 + n, 5)))]
+    pages = spark.createDataFrame(rows, "doc_id long, text string")
+    rarity = near.word_rarity(pages)
+    shingles, weights = near.weighted_shingles(pa.array([text for _, text in rows]), rarity)
+    sides = [(shingles.hashes[a:b], weights[a:b]) for a, b in zip(shingles.ends, shingles.ends[1:])]
+    pairs = {(a, b) for a in range(400) for b in range(a + 1, 400) if near.similarity(sides[a], sides[b]) >= 0.8}
+    assert pairs == {(2 * n, 2 * n + 1) for n in range(200)}
+    alone = pages.withColumn("class_id", F.col("doc_id"))
+    assert pairs <= {(row.a, row.b) for row in near.crowded_pairs(alone, rarity, 0.8).collect()}
+    assert all(row.class_id == row.doc_id // 2 * 2 for row in near.near_duplicate_classes(pages).collect())
+
+
 def test_leaks_are_found_with_an_edit_and_clean_texts_left_alone(spark, docs, empty):
     item, host = words(50, 40), words(51, 200)
     changed = [*item[:20], "other", *item[21:]]
