@@ -20,7 +20,11 @@ from hourglass.llm.tokens import read_vocabulary
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: null texts and texts without a letter."""
     labelled = docs.where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
-    found = language.identify(docs, language.learn_languages(labelled))
+    languages = language.learn_languages(labelled)
+    if languages.names == [language.UNDETERMINED]:
+        # No language to tell apart, so only the letters count.
+        return docs.where("doc_id is not null and text rlike '\\\\p{L}'")
+    found = language.identify(docs, languages)
     unknown = found.where(F.col("lang_pred") == language.UNDETERMINED).select("doc_id")
     return docs.where("doc_id is not null").join(unknown, "doc_id", "left_anti")
 

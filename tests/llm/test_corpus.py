@@ -208,6 +208,12 @@ def test_pipeline_keeps_clean_documents(spark):
     assert clean.count() == docs.where("doc_id is not null and text rlike '\\\\p{L}'").count()
 
 
+def test_pipeline_keeps_texts_where_no_language_is_labelled(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, unlabelled, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3, 7, 8, 9, 10]
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, empty):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     for _, stage in corpus_pipeline.STAGES[:-1]:
