@@ -5,8 +5,8 @@ word and moves on, or stays, by a random bit of that word.  Two passages a few
 edits apart walk side by side again soon after each edit, so edit distance
 becomes Hamming distance, and a few sampled steps agree with fair odds.  The
 walk is repeated with other bits and steps until the wanted recall is reached.
-It starts at every word of every text and spans a window of the item's size.
-Candidates are settled by their exact edit distance.
+It starts at every word of every text and spans a short window, of which a long
+item has several.  Candidates are settled by their exact edit distance.
 """
 
 from __future__ import annotations
@@ -23,12 +23,16 @@ from hourglass.session import ship_package
 
 _SAMPLED_STEPS = 4
 _SLOT_BITS = 18
+_LONGEST_WINDOW = 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
 class Walk:
-    """One repetition for one window size: the steps it samples and, for each, which slots the items' keys fall in so far."""
+    """One repetition for one window size: the steps it samples and, for each, which slots the items' keys fall in so far.
+
+    Each key belongs to the window that begins at ``places`` in ``items``.
+    """
 
     size: int
     seed: np.uint64
@@ -36,6 +40,7 @@ class Walk:
     prefixes: list[np.ndarray]
     keys: np.ndarray
     items: np.ndarray
+    places: np.ndarray
 
 
 def _slot(keys: np.ndarray) -> np.ndarray:
@@ -65,18 +70,24 @@ def _follow(hashes: np.ndarray, starts: np.ndarray, size: int, walk_seed: np.uin
 def plan_walks(items: list[np.ndarray], edits: float = 0.1, recall: float = 0.95, seed: int = 1) -> list[Walk]:
     """Walks that find an item with ``edits`` of its words changed with probability ``recall``.
 
-    Items are grouped by size, down to a power of two.  An edited word disturbs
-    the walk for about as long again, so a sampled step agrees with probability
-    1 - 2 * edits at least, and all sampled steps with that to their number.
+    Items are grouped by size, down to a power of two.  In a short window an
+    edited word disturbs the walk for about as long again, so a sampled step
+    agrees with probability 1 - 2 * edits, and all sampled steps with that to
+    their number.  In a long one the walk takes longer to fall back in step, so
+    items above ``_LONGEST_WINDOW`` words are covered by several windows, any of
+    which finds them.
     """
     agree = (1 - 2 * edits) ** _SAMPLED_STEPS
     repeats = int(np.ceil(np.log(1 - recall) / np.log(1 - agree)))
     random, walks = np.random.default_rng(seed), []
-    sizes = np.array([1 << (len(item).bit_length() - 1) for item in items])
+    sizes = np.array([min(_LONGEST_WINDOW, 1 << (len(item).bit_length() - 1)) for item in items])
     for size in np.unique(sizes).tolist():
         chosen = np.flatnonzero(sizes == size)
         padded = np.concatenate([np.concatenate([items[i], np.zeros(2 * size + 1, np.uint64)]) for i in chosen])
-        starts = np.cumsum([0, *(len(items[i]) + 2 * size + 1 for i in chosen)])[:-1]
+        firsts = np.cumsum([0, *(len(items[i]) + 2 * size + 1 for i in chosen)])[:-1]
+        windows = [np.linspace(0, len(items[i]) - size, -(-len(items[i]) // size)).astype(np.int64) for i in chosen]
+        counts, places = [len(window) for window in windows], np.concatenate(windows)
+        owners, starts = np.repeat(chosen, counts), np.repeat(firsts, counts) + places
         for _ in range(repeats):
             # One step from each quarter of the window; the first lies near its start, where most walks end.
             quarter = 2 * size / _SAMPLED_STEPS
@@ -88,7 +99,7 @@ def plan_walks(items: list[np.ndarray], edits: float = 0.1, recall: float = 0.95
                 prefixes.append(np.zeros(1 << _SLOT_BITS, bool))
                 prefixes[-1][_slot(key)] = True
             order = np.argsort(key, kind="stable")
-            walks.append(Walk(size, walk_seed, steps, prefixes, key[order], chosen[order]))
+            walks.append(Walk(size, walk_seed, steps, prefixes, key[order], owners[order], places[order]))
     return walks
 
 
@@ -144,29 +155,40 @@ def _search(docs: DataFrame, block: list, edits: float, recall: float) -> DataFr
         for batch in (part for whole in batches for part in blocks(whole)):
             texts = hash_words(batch.column("text"))
             padded = np.concatenate([texts.hashes, np.zeros(2 * margin + 2, np.uint64)])
-            hits = [np.empty((0, 2), np.int64)]
+            hits = [np.empty((0, 3), np.int64)]
             for walk in walks:
                 start, key = _follow(padded, np.arange(len(texts.hashes)), walk.size, walk.seed, walk.steps, walk.prefixes)
                 low, high = np.searchsorted(walk.keys, key, "left"), np.searchsorted(walk.keys, key, "right")
                 n = high - low
-                item = walk.items[np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())]
-                hits.append(np.column_stack([np.repeat(start, n), item]))
+                window = np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+                start = np.repeat(start, n)
+                owner = np.searchsorted(texts.ends, start, "right") - 1
+                hits.append(np.column_stack([owner, walk.items[window], start - walk.places[window]]))
             yield _verified(np.unique(np.concatenate(hits), axis=0), texts, batch.column("doc_id"), ids, items, edits)
 
     return docs.mapInArrow(search, "doc_id long, item_id long, first_word long, end_word long, edits int")
 
 
 def _verified(hits: np.ndarray, texts, doc_ids: pa.Array, ids: list, items: list[np.ndarray], edits: float) -> pa.RecordBatch:
-    """The best place of each item in each text, where it is near enough."""
+    """The best place of each item in each text, where it is near enough.
+
+    ``hits`` are sorted rows of text, item and where the item would begin.
+    Those that lie close together are compared as one stretch.
+    """
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    owner = np.searchsorted(texts.ends, hits[:, 0], "right") - 1
-    for (start, item), text in zip(hits.tolist(), owner.tolist()):
+    stretches: list[list[int]] = []
+    for text, item, start in hits.tolist():
+        if stretches and stretches[-1][:2] == [text, item] and start - stretches[-1][2] <= len(items[item]):
+            stretches[-1][3] = start
+        else:
+            stretches.append([text, item, start, start])
+    for text, item, start, end in stretches:
         if best.get((text, item), (1,))[0] == 0:
             continue
         words, (first, last) = items[item], texts.ends[text:text + 2]
         allowed = int(edits * len(words))
         begin = max(first, start - allowed)
-        wrong, a, b = edit_distance(words, texts.hashes[begin:min(last, start + len(words) + allowed)])
+        wrong, a, b = edit_distance(words, texts.hashes[begin:min(last, end + len(words) + allowed)])
         if wrong <= allowed:
             place = (wrong, int(begin + a - first), int(begin + b - first))
             best[text, item] = min(place, best.get((text, item), place))

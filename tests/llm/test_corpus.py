@@ -128,6 +128,22 @@ def test_leaks_are_found_with_an_edit_and_clean_texts_left_alone(spark, docs, em
     assert leaks.find_leaks(docs, benchmark.limit(0)).count() == 0 and leaks.find_leaks(empty, benchmark).count() == 0
 
 
+def test_edited_copies_of_items_of_any_length_are_found(spark):
+    draw, items, rows = random.Random(5), [], []
+    for size in (30, 60, 128, 250, 500):
+        for n in range(60):
+            # Invented passages with a tenth of the words replaced.
+            item = words(size * 1000 + n, size, "abcdefghijklmnop")
+            copy = list(item)
+            for place in draw.sample(range(size), size // 10):
+                copy[place] = f"other{place}"
+            items.append((len(items), " ".join(item)))
+            rows.append((len(rows), " ".join(words(n, 50) + copy + words(n + 99, 50))))
+    found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    hits = Counter(row.doc_id // 60 for row in found.collect() if row.doc_id == row.item_id)
+    assert all(hits[size] >= 0.95 * 60 for size in range(5)), hits
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     letters = {"xx": "abcdefg", "yy": "defghijk"}
     rows = [(n, plain(n, 60, letters[lang]), lang) for n, lang in enumerate(["xx", "yy"] * 30)]
