@@ -18,7 +18,10 @@ from hourglass.llm.tokens import read_vocabulary
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and texts without a letter."""
+    """Drop null texts and texts without a letter, the only ones whose language cannot be told.
+
+    Text in a language that no label names is kept.
+    """
     labelled = docs.where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2)
     languages = language.learn_languages(labelled)
     if languages.names == [language.UNDETERMINED]:
