@@ -1,5 +1,8 @@
 """Rules that hold for any session: shared folders on a cluster, and hours counted without a time zone."""
 
+import os
+import subprocess
+import sys
 import types
 
 import numpy as np
@@ -17,6 +20,21 @@ def test_cluster_without_shared_folder_is_an_error():
         shared_root(session)
 
 
+def test_jobs_write_tables_on_a_plain_spark_install(sf0001, tmp_path):
+    # A process of its own, whose Spark has no settings file and so no shared folder.
+    script = f"""
+from hourglass.plans import hourly
+from hourglass.session import local_session
+spark = local_session(cores=2)
+assert spark.conf.get("spark.checkpoint.dir", None) is None
+print("days", hourly.hourly_to_daily_rollup(spark, {sf0001!r}).count())
+"""
+    plain = {**os.environ, "SPARK_CONF_DIR": str(tmp_path), "PYTHONPATH": os.pathsep.join(sys.path)}
+    done = subprocess.run([sys.executable, "-c", script], env=plain, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-3000:]
+    assert int(done.stdout.split("days ")[1]) > 0
+
+
 def test_missing_hours_do_not_depend_on_the_session_time_zone(spark, sf0001):
     expected = sorted(hourly.missing_hour_runs(spark, sf0001).collect())
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
