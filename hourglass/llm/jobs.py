@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm import exact, language, leaks, near, notices, packing, sharding, token_table, toxicity, warc
+from hourglass.llm import cut_packing, exact, filter_audit, language, leaks, near, notices, packing, sharding, token_table, toxicity, warc
 from hourglass.llm.tokens import read_vocabulary
 from hourglass.session import run_folder
 
@@ -88,3 +88,13 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     learned = toxicity.learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(_fold(3) != 1))
     return toxicity.score_toxicity(docs, learned).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def ordered_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack the tokens of all documents in their given order into sequences of up to 2048, cut where it costs least."""
+    return cut_packing.pack_in_order(_documents(spark, sf_dir), read_vocabulary(name="word_bpe_49k.json"))
+
+
+def filter_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every source and every order of five text filters, the documents that each step keeps, removes and loses."""
+    return filter_audit.audit_filters(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))

@@ -22,9 +22,12 @@ _MARKS = ".,;:!?%&$#*"
 _CACHED_WORDS = 1_600_000
 
 
-def read_vocabulary(path: str | None = None) -> str:
-    """The text of a tokenizer file, read where the job starts so that workers need no copy of the file."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def read_vocabulary(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """The text of a tokenizer file, read where the job starts so that workers need no copy of the file.
+
+    ``name`` is the file's name in the folder TOKENIZER_DIR where no ``path`` is given.
+    """
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], name)
     with open(path, encoding="utf-8") as file:
         return file.read()
 
@@ -89,6 +92,44 @@ class Encoder(dict):
                 yield self._ids(first) + b"".join(map(self.__getitem__, words))
 
 
+class SpacelessEncoder(dict):
+    """Encodes texts by a vocabulary that drops white space, ignores case and splits letters from marks; maps words to their ids.
+
+    No piece crosses white space, so each distinct word is encoded once per
+    worker, with the same ids as in the whole text.
+    """
+
+    def __init__(self, vocabulary: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        bare = word.rstrip(_MARKS)
+        # Some capitals end in a mark once they are lower-cased.
+        if bare != word and bare[-1:].lower()[-1:].isalpha():
+            ids = self[bare] + self[word[len(bare):]]
+        elif word.isascii() and word.isalpha():
+            found = self.merge(word.lower())
+            ids = struct.pack(f"<{len(found)}I", *[token.id for token in found])
+        else:
+            ids = self._ids(word)
+        if len(word) <= 40 and len(self) < _CACHED_WORDS:
+            self[word] = ids
+        return ids
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each of ``texts``; none for an empty or null text."""
+        # These control characters end words for Python but are marks to the vocabulary.
+        for text, odd in zip(texts, pc.match_substring_regex(texts, r"[\x1C-\x1F]")):
+            text = text.as_py() or ""
+            yield self._ids(text) if odd.as_py() else b"".join(map(self.__getitem__, text.split()))
+
+
 _encoder = lru_cache(maxsize=1)(Encoder)
 
 
@@ -99,3 +140,9 @@ def encoder(vocabulary: str) -> Encoder:
         found.clear()
         found.marks.clear()
     return found
+
+
+@lru_cache(maxsize=1)
+def spaceless_encoder(vocabulary: str) -> SpacelessEncoder:
+    """This worker's encoder for a vocabulary without white space."""
+    return SpacelessEncoder(vocabulary)

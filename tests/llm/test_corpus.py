@@ -241,3 +241,14 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, empty):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, folder)
     assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == [1, 7, 8, 9, 10]
+
+
+def test_pipeline_keeps_every_distinct_text_of_a_repeated_id(spark, odd):
+    # Invented rows: one id for an exact copy, for an edited copy and for two texts of their own.
+    base = words(40, 60)
+    near_copy = " ".join([*base[:-1], "other"])
+    rows = [(1, " ".join(base)), (2, " ".join(base)), (2, near_copy), (2, plain(41, 60)), (2, "..."), (2, plain(42, 60)), (2, plain(42, 60))]
+    kept = spark.createDataFrame([(*row, "xx") for row in rows], "doc_id long, text string, lang string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, odd)
+    assert sorted(row.text for row in kept.collect()) == sorted([" ".join(base), plain(41, 60), plain(42, 60)])
