@@ -1,4 +1,4 @@
-"""Isolation-forest anomalies per series, each explained by a counterfactual top cause.
+"""Isolation-forest anomalies per series or over a whole table, each explained by a counterfactual top cause.
 
 MLlib has no isolation forest, so the forest itself is grown inside one grouped
 pandas task per series (Liu, Ting and Zhou 2008): every tree draws
@@ -12,6 +12,9 @@ series median), so the forest never leaves the task.
 Everything else is Spark: input preparation, the contamination offset (an
 exact percentile per series), flags, ranks and the choice of top cause.
 A series' daily rows are bounded by its calendar, which bounds each task.
+
+A forest over the whole table needs only the rows that its trees draw, a fixed
+number.  It is grown once and sent to every task, which scores its own rows.
 """
 
 from __future__ import annotations
@@ -210,3 +213,34 @@ def isolation_forest_scores(
         .withColumn("top_cause", best["feature"])
         .withColumn("top_cause_delta", best["delta"])
     )
+
+
+def shared_forest(df: DataFrame, keys: Sequence[str], features: Sequence[str], n_trees: int = 300, max_samples: int = 256, seed: int = 42) -> Forest:
+    """One forest for all rows of ``df``, whose trees each draw ``max_samples`` of them.
+
+    The trees draw from ``n_trees * max_samples`` rows, taken by a hash of
+    their ``keys``, or from all rows if there are fewer.
+    """
+    drawn = df.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(n_trees * max_samples).select(*features).toPandas()
+    return Forest(drawn.to_numpy(float), n_trees, max_samples, np.random.default_rng(seed))
+
+
+def score_with_forest(df: DataFrame, keys: Sequence[str], features: Sequence[str], baseline: Sequence[float], forest: Forest) -> DataFrame:
+    """The ``keys`` of every row with its raw_score and variant_scores, feature j set to ``baseline[j]`` in the j-th."""
+    names = [*keys, *features]
+
+    def run(batches):
+        for batch in batches:
+            for first in range(0, len(batch), 2000):
+                part = batch.iloc[first:first + 2000]
+                x = part[list(features)].to_numpy(float)
+                variants = []
+                for j, value in enumerate(baseline):
+                    changed = x.copy()
+                    changed[:, j] = value
+                    variants.append(forest.score(changed))
+                yield part[list(keys)].assign(raw_score=forest.score(x), variant_scores=list(np.column_stack(variants)))
+
+    ship_package(df.sparkSession)
+    types = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in keys)
+    return df.select(*names).mapInPandas(run, f"{types}, raw_score double, variant_scores array<double>")

@@ -228,6 +228,52 @@ def lasso_standardized(
     return float(y.mean() - mu @ w), w
 
 
+@dataclass(frozen=True)
+class Products:
+    """Sums of products of (1, inputs, label) over some rows, enough to fit a model to them or to score one.
+
+    Products of different rows add up, so fits on growing spans of time need
+    each row once.  Inputs and label are taken relative to ``centre``, a point
+    near their means, which keeps the sums accurate.
+    """
+
+    sums: np.ndarray
+    centre: np.ndarray
+
+    @classmethod
+    def of(cls, x: np.ndarray, y: np.ndarray, centre: np.ndarray) -> Products:
+        rows = np.column_stack([np.ones(len(y)), np.column_stack([x, y]) - centre])
+        return cls(rows.T @ rows, centre)
+
+    def __add__(self, other: Products) -> Products:
+        return Products(self.sums + other.sums, self.centre)
+
+    def ridge(self, alpha: float) -> tuple[np.ndarray, np.ndarray, float, np.ndarray]:
+        """Means and deviations of the inputs, intercept and weights of a ridge fit on standardised inputs."""
+        n, means = self.sums[0, 0], self.sums[0, 1:] / self.sums[0, 0]
+        squares = self.sums[1:, 1:] / n
+        spread = squares - np.outer(means, means)
+        variance = np.diag(spread)[:-1]
+        constant = variance <= 1e-12 * np.diag(squares)[:-1]
+        sd = np.where(constant, 1.0, np.sqrt(np.where(constant, 1.0, variance)))
+        gram, moment = spread[:-1, :-1] / np.outer(sd, sd), spread[:-1, -1] / sd
+        gram[constant], gram[:, constant], moment[constant] = 0.0, 0.0, 0.0
+        w = np.linalg.solve(n * gram + alpha * np.eye(len(sd)), n * moment)
+        return self.centre[:-1] + means[:-1], sd, float(self.centre[-1] + means[-1]), w
+
+    def r2(self, model: tuple[np.ndarray, np.ndarray, float, np.ndarray]) -> float:
+        """R² of a fitted model over these rows; for a constant label 1 when the fit is exact, else 0."""
+        mu, sd, b, w = model
+        slopes = w / sd
+        intercept = b - self.centre[-1] - (mu - self.centre[:-1]) @ slopes
+        error = np.concatenate([[-intercept], -slopes, [1.0]])
+        n, total, squares = self.sums[0, 0], self.sums[0, -1], self.sums[-1, -1]
+        sse, sst = float(error @ self.sums @ error), float(squares - total * total / n)
+        if sst <= 1e-12 * squares:
+            return 1.0 if sse <= 1e-18 * n else 0.0
+        return 1.0 - sse / sst
+
+
 def r2_score(y: np.ndarray, pred: np.ndarray) -> float:
     """1 - SSE/SST over the scored rows; for a constant label 1 when the fit is exact, else 0."""
     sse = float(((y - pred) ** 2).sum())
@@ -237,24 +283,19 @@ def r2_score(y: np.ndarray, pred: np.ndarray) -> float:
     return 1.0 - sse / sst
 
 
-def r2_of_others(x: np.ndarray, j: int) -> float:
-    """R² of column j regressed on the other columns with an intercept; 1 when it is constant."""
-    y = x[:, j]
-    if np.ptp(y) == 0:
-        return 1.0
-    others = np.delete(x, j, axis=1)
-    fit = min_norm_lstsq(with_intercept(others), y)
-    resid = y - with_intercept(others) @ fit.beta
-    return 1.0 - float(resid @ resid) / float(((y - y.mean()) ** 2).sum())
-
-
-def vif(x: np.ndarray, eps: float = 1e-10) -> np.ndarray:
-    """Variance inflation factor of each column; +inf when ``1 - R² < eps`` (including constant columns)."""
-    out = np.empty(x.shape[1])
-    if x.shape[1] == 1:
-        out[0] = 1.0
-        return out
-    for j in range(x.shape[1]):
-        tol = 1.0 - r2_of_others(x, j)
-        out[j] = math.inf if tol < eps else 1.0 / tol
+def inflation(covariances: np.ndarray, eps: float = 1e-10) -> np.ndarray:
+    """Variance inflation factor of each feature from their covariances; +inf when ``1 - R² < eps`` (including constant ones).
+
+    It is the diagonal of the inverse correlation matrix.  A direction without
+    any variance makes the features that take part in it infinite.
+    """
+    if len(covariances) == 1:
+        return np.ones(1)
+    variances = np.diag(covariances)
+    varies = np.flatnonzero(variances > 0)
+    out = np.full(len(covariances), math.inf)
+    sd = np.sqrt(variances[varies])
+    sizes, directions = np.linalg.eigh(covariances[np.ix_(varies, varies)] / np.outer(sd, sd))
+    found = (directions**2 / np.maximum(sizes, 1e-16)).sum(axis=1)
+    out[varies] = np.where(found * eps > 1, math.inf, found)
     return out

@@ -1,7 +1,8 @@
-"""Time order within each series: row numbers, chronological holdout, expanding-window folds.
+"""Time order within each series and over a whole table: row numbers, chronological holdout, expanding-window folds.
 
-Every window is partitioned by series (a station's daily rows are bounded by
-its calendar), so no operator sends all rows to one task.
+Windows are partitioned by series (a station's daily rows are bounded by its
+calendar) and whole tables are numbered range by range, so no operator sends
+all rows to one task.
 """
 
 from __future__ import annotations
@@ -11,12 +12,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourglass.session import written
+
 
 def sequence_id(df: DataFrame, keys: Sequence[str], order: str, name: str = "row_number") -> DataFrame:
     """Number each series' rows 1..n in ``order`` (which must be unique within a series)."""
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(order)).cast("long"))
 
 
+def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number") -> DataFrame:
+    """Number the rows of the whole table 1..n in ``order``, which must be unique.
+
+    Rows are sorted in ranges, each by a task of its own.  The rows before a
+    range are added to the places within it; their table has one row a range.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id holds the range above its lowest 33 bits and the place in it below.
+    ranged = written(ranged.withColumn("__id", F.monotonically_increasing_id()).withColumn("__range", F.shiftright("__id", 33)), "numbered_rows")
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n")).select(
+        "__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
+    place = F.col("__before") + F.col("__id").bitwiseAND((1 << 33) - 1) + 1
+    return ranged.join(F.broadcast(ranges), "__range").withColumn(name, place).drop("__id", "__range", "__before")
+
+
+def hold_out_last(df: DataFrame, order: Sequence[str], test_size: float = 0.2) -> DataFrame:
+    """Number all rows in ``order`` and hold out the last ``floor(test_size * n)`` of the whole table as ``test``."""
+    numbered = number_rows(df, order)
+    n = numbered.count()
+    return numbered.withColumn("split", F.when(F.col("row_number") > n - int(n * test_size), "test").otherwise("train"))
+
+
 def chronological_split(
     df: DataFrame, keys: Sequence[str], order: str, test_size: float = 0.2, split_col: str = "split"
 ) -> DataFrame:

@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourglass.operators import anomaly, clean
+from hourglass.operators import anomaly, clean, profile
 from hourglass.plans.daily import ANOMALY_FEATURES, SERIES
+from hourglass.session import written
 from hourglass.sources import read_daily_records, read_stations
 
 N_TREES = 300
 MAX_SAMPLES = 256
 SEED = 42
 CONTAMINATION = 0.05
+NETWORK_FEATURES = ("temp", "atemp", "hum", "windspeed", "weathersit", "relative_cnt")
 
 
 def forest_input(spark: SparkSession, root: str) -> DataFrame:
@@ -135,3 +137,29 @@ def anomaly_overlay(spark: SparkSession, root: str) -> DataFrame:
         *SERIES, "dteday", F.col("e.feature").alias("feature"), F.col("e.value").alias("value"), "is_anomaly",
         (F.col("is_anomaly") & (F.col("top_cause") == F.col("e.feature"))).alias("is_top_cause"),
     )
+
+
+def network_anomalies(spark: SparkSession, root: str, n_trees: int = N_TREES) -> DataFrame:
+    """Every station-day scored by one forest over the whole network, the lowest 5 % flagged with their top cause.
+
+    Rentals count relative to the station's median day, so that large stations
+    do not stand out by size.  Missing features take the median of all records.
+    """
+    keys = [*SERIES, "dteday"]
+    typical = F.greatest(F.median("cnt").over(Window.partitionBy(*SERIES)), F.lit(1.0))
+    days = read_daily_records(spark, root).withColumn("relative_cnt", F.col("cnt") / typical)
+    days = written(days.select(*keys, *[F.col(c).cast("double").alias(c) for c in NETWORK_FEATURES]), "network_days")
+    found = profile.exact_quantiles(profile.long_values(days, (), NETWORK_FEATURES), ["column_name"], [0.5]).collect()
+    medians = {row.column_name: row.q[0] for row in found if row.q[0] is not None}
+    baseline = [medians.get(c, 0.0) for c in NETWORK_FEATURES]
+    filled = days.select(*keys, *[F.coalesce(c, F.lit(value)).alias(c) for c, value in zip(NETWORK_FEATURES, baseline)])
+    forest = anomaly.shared_forest(filled, keys, NETWORK_FEATURES, n_trees, MAX_SAMPLES, SEED)
+    scored = written(anomaly.score_with_forest(filled, keys, NETWORK_FEATURES, baseline, forest), "network_scores")
+    border = profile.exact_quantiles(scored.select(F.lit("all").alias("rows"), F.col("raw_score").alias("value")), ["rows"], [CONTAMINATION])
+    best = anomaly.top_cause(F.col("raw_score"), F.col("variant_scores"), NETWORK_FEATURES)
+    return (
+        scored.join(F.broadcast(border))
+        .withColumn("anomaly_score", F.col("raw_score") - F.col("q")[0])
+        .withColumn("is_anomaly", F.col("anomaly_score") < 0)
+        .select(*keys, "anomaly_score", "is_anomaly", F.when(F.col("is_anomaly"), best["feature"]).alias("top_cause"))
+    )

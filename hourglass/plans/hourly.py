@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.columns import calendar_columns, nan_to_null, workingday_flag
 from hourglass.operators import profile, rollup
-from hourglass.session import run_folder
+from hourglass.session import run_folder, written
 from hourglass.sources import (
     csv_scan,
     csv_sink,
+    load_time_series,
     read_cities,
     read_daily_records,
     read_holidays,
@@ -78,6 +79,21 @@ def daily_csv_from_csv(spark: SparkSession, feed_path: str, out_path: str) -> Da
     return csv_scan(spark, out_path, daily.select(*columns).schema)
 
 
+def feed_from_damaged_csv(spark: SparkSession, feed_path: str, out_path: str) -> DataFrame:
+    """Load an hourly feed delivered as CSV files without losing a line, and tell what became of each.
+
+    Sound lines are written as typed readings to ``out_path``/readings, damaged
+    ones with their unchanged text and a reason to ``out_path``/quarantine.
+    """
+    lines = written(load_time_series(spark, feed_path, HOURLY_SCHEMA), "feed_lines")
+    sound = F.col("status") == "loaded"
+    lines.where(sound).select(*HOURLY_SCHEMA.names).write.parquet(f"{out_path}/readings")
+    lines.where(~sound).select("damaged_line", "status").write.parquet(f"{out_path}/quarantine")
+    for row in lines.groupBy("status").count().orderBy("status").collect():
+        log.warning("%d lines of the feed: %s", row["count"], row.status)
+    return lines.select("message_id", "station_id", "ts", "cnt", "status")
+
+
 def feed_undercount(spark: SparkSession, root: str) -> DataFrame:
     """Rentals and hours that the hourly feed lacks against the trusted daily records, per station and month."""
     current = best_per_key(read_hourly(spark, root).where("ts is not null")).where("cnt is not null")

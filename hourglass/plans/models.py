@@ -12,6 +12,9 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate, combinations_with_replacement
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions import stats
 from hourglass.operators import diagnostics, evaluate, features, linear, ordering
-from hourglass.plans.daily import chronological_holdout, repaired_humidity
+from hourglass.plans.daily import repaired_humidity
 from hourglass.plans.splits import yearly_split
 from hourglass.session import fit_partitions, run_folder, ship_package
 
@@ -30,6 +33,7 @@ RIDGE_ALPHA = 10.0
 LASSO_ALPHA = 10.0 ** 1.5
 # Penalties searched by the expanding-window tuner: 10^(-3 + k/4), k = 0..24.
 TUNING_ALPHAS = tuple(10.0 ** (-3 + k / 4) for k in range(25))
+N_FOLDS = 5
 VIF_FEATURES = ("yr", "holiday", "workingday", "temp", "atemp", "hum", "windspeed")
 VIF_THRESHOLD = 10.0
 ROLLUP = features.ROLLUP_DESIGN
@@ -278,22 +282,27 @@ def names_of(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(",")]
 
 
-def _fit_family(family: str, x: np.ndarray, y: np.ndarray, alpha: float, warm=None):
-    mu, sd = linear.scaler(x)
-    z = (x - mu) / sd
-    if family == "ridge":
-        b, w = linear.ridge_standardized(z, y, alpha)
-    else:
-        b, w = linear.lasso_standardized(z, y, alpha, w0=warm)
-    return mu, sd, b, w
-
-
 def score(model, x: np.ndarray) -> np.ndarray:
     """Predictions of a model from ``tuned_penalties``."""
     mu, sd, b, w = model
     return b + ((x - mu) / sd) @ w
 
 
+def fold_ends(n: int) -> list[int]:
+    """Where the training rows of each expanding-window fold end, and after them all rows."""
+    return [n - fold * (n // (N_FOLDS + 1)) for fold in range(N_FOLDS, -1, -1)]
+
+
+def fold_products(x: np.ndarray, y: np.ndarray) -> list[linear.Products]:
+    """The products of the rows that the first fold trains on, and of those that each fold validates.
+
+    A fold trains on everything before its validated rows, so its fit follows
+    from the sum of the blocks before.
+    """
+    centre, ends = np.append(x.mean(axis=0), y.mean()), fold_ends(len(y))
+    return [linear.Products.of(x[a:b], y[a:b], centre) for a, b in zip([0, *ends], ends)]
+
+
 @dataclass(frozen=True)
 class Tuned:
     """The penalty with the best mean fold R², and the model refitted with it on all training rows."""
@@ -314,21 +323,26 @@ def tuned_penalties(group: pd.DataFrame) -> dict[str, Tuned]:
     if n < 6 or tr.all():
         return {}
     xt, yt = x[tr], w["cnt"].to_numpy(float)[tr]
-    t = n // 6
+    ends, blocks = fold_ends(n), fold_products(xt, yt)
+
+    def lasso(alpha: float, end: int, warm=None) -> tuple:
+        mu, sd = linear.scaler(xt[:end])
+        return mu, sd, *linear.lasso_standardized((xt[:end] - mu) / sd, yt[:end], alpha, w0=warm)
+
+    scores = {family: np.zeros(len(TUNING_ALPHAS)) for family in ("ridge", "lasso")}
+    for fitted, validated, end, after in zip(accumulate(blocks), blocks[1:], ends, ends[1:]):
+        warm = None
+        # Walk the penalties from the largest down, so each lasso fit starts from a sparser neighbour.
+        for a in range(len(TUNING_ALPHAS) - 1, -1, -1):
+            model = lasso(TUNING_ALPHAS[a], end, warm)
+            warm = model[3]
+            scores["lasso"][a] += linear.r2_score(yt[end:after], score(model, xt[end:after])) / N_FOLDS
+            scores["ridge"][a] += validated.r2(fitted.ridge(TUNING_ALPHAS[a])) / N_FOLDS
     found = {}
-    for family in ("ridge", "lasso"):
-        scores = np.zeros(len(TUNING_ALPHAS))
-        for j in range(5):
-            end = n - (5 - j) * t
-            warm = None
-            # Walk the penalties from the largest down, so each lasso fit starts from a sparser neighbour.
-            for a in range(len(TUNING_ALPHAS) - 1, -1, -1):
-                model = _fit_family(family, xt[:end], yt[:end], TUNING_ALPHAS[a], warm)
-                warm = model[3]
-                scores[a] += linear.r2_score(yt[end:end + t], score(model, xt[end:end + t]))
-        scores /= 5.0
-        best = int(np.argmax(scores))  # first maximum: the smaller alpha on a tie
-        found[family] = Tuned(TUNING_ALPHAS[best], float(scores[best]), _fit_family(family, xt, yt, TUNING_ALPHAS[best]))
+    for family, values in scores.items():
+        best = int(np.argmax(values))  # first maximum: the smaller alpha on a tie
+        alpha = TUNING_ALPHAS[best]
+        found[family] = Tuned(alpha, float(values[best]), lasso(alpha, n) if family == "lasso" else reduce(add, blocks).ridge(alpha))
     return found
 
 
@@ -474,50 +488,101 @@ def lasso_coefficients(spark: SparkSession, root: str) -> DataFrame:
     return per_station(records_rows(spark, root), _penalised("lasso", LASSO_ALPHA), PENALISED_SCHEMA)
 
 
-def _vif_rows(spark: SparkSession, root: str) -> DataFrame:
-    split = chronological_holdout(spark, root).select("station_id", "dteday", "split")
-    rows = repaired_humidity(spark, root).join(split, ["station_id", "dteday"]).filter(F.col("split") == "train")
-    for c in VIF_FEATURES:
-        rows = rows.filter(F.col(c).isNotNull())
-    return rows.select("station_id", "dteday", *[F.col(c).cast("double").alias(c) for c in VIF_FEATURES])
-
-
-def _vif(group: pd.DataFrame) -> pd.DataFrame:
-    x = group.sort_values("dteday")[list(VIF_FEATURES)].to_numpy(float)
-    if len(x) < len(VIF_FEATURES) + 2:
-        return pd.DataFrame(columns=["station_id", "feature", "vif"])
-    return pd.DataFrame({"station_id": _station(group), "feature": list(VIF_FEATURES), "vif": linear.vif(x)})
-
-
-def _vif_pruning(group: pd.DataFrame) -> pd.DataFrame:
-    cols = ["station_id", "round", "n_features", "max_vif", "dropped_feature"]
-    x = group.sort_values("dteday")[list(VIF_FEATURES)].to_numpy(float)
-    if len(x) < len(VIF_FEATURES) + 2:
-        return pd.DataFrame(columns=cols)
-    names = list(VIF_FEATURES)
-    keep = list(range(len(names)))
-    out = []
-    rnd = 1
+def _vif_covariances(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each station: the covariances of the numeric inputs over its training rows, pair by pair."""
+    rows = ordering.chronological_split(repaired_humidity(spark, root), ["station_id"], "dteday")
+    rows = rows.where("split = 'train'").dropna(subset=list(VIF_FEATURES))
+    pairs = combinations_with_replacement(VIF_FEATURES, 2)
+    found = rows.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"), F.array(*[F.covar_pop(a, b) for a, b in pairs]).alias("covariances"))
+    return found.where(F.col("n") >= len(VIF_FEATURES) + 2)
+
+
+def _per_covariances(found: DataFrame, report, schema: str) -> DataFrame:
+    """Rows of ``report(matrix)`` for each station's covariances."""
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for station, values in zip(batch["station_id"], batch["covariances"]):
+                matrix = np.zeros((len(VIF_FEATURES), len(VIF_FEATURES)))
+                matrix[np.triu_indices(len(VIF_FEATURES))] = values
+                rows += [(station, *row) for row in report(np.maximum(matrix, matrix.T) + np.minimum(matrix, matrix.T) - np.diag(np.diag(matrix)))]
+            yield pd.DataFrame(rows, columns=names_of(schema))
+
+    ship_package(found.sparkSession)
+    return found.select("station_id", "covariances").mapInPandas(run, schema)
+
+
+def _vif_pruning(covariances: np.ndarray) -> list[tuple]:
+    """Round, features measured, highest inflation and dropped feature, until all are low enough."""
+    keep, out = list(range(len(VIF_FEATURES))), []
     while True:
-        v = linear.vif(x[:, keep])
-        top = float(np.max(v))
-        if top > VIF_THRESHOLD and len(keep) > 1:
-            j = int(np.flatnonzero(v == top)[-1])  # the later feature on a tie
-            out.append((_station(group), rnd, len(keep), top, names[keep[j]]))
-            keep.pop(j)
-            rnd += 1
-        else:
-            out.append((_station(group), rnd, len(keep), top, None))
-            break
-    return pd.DataFrame(out, columns=cols)
+        found = linear.inflation(covariances[np.ix_(keep, keep)])
+        top = float(found.max())
+        if top <= VIF_THRESHOLD or len(keep) == 1:
+            return [*out, (len(out) + 1, len(keep), top, None)]
+        worst = int(np.flatnonzero(found == top)[-1])  # the later feature on a tie
+        out.append((len(out) + 1, len(keep), top, VIF_FEATURES[keep.pop(worst)]))
 
 
 def variance_inflation(spark: SparkSession, root: str) -> DataFrame:
     """Variance inflation factor of each numeric daily input on each station's training rows."""
-    return per_station(_vif_rows(spark, root), _vif, "station_id long, feature string, vif double")
+    return _per_covariances(_vif_covariances(spark, root), lambda found: zip(VIF_FEATURES, linear.inflation(found)),
+                            "station_id long, feature string, vif double")
 
 
 def vif_pruning_rounds(spark: SparkSession, root: str) -> DataFrame:
-    """Rounds of dropping the highest-VIF feature until every VIF is at most 10."""
-    return per_station(_vif_rows(spark, root), _vif_pruning, "station_id long, round int, n_features int, max_vif double, dropped_feature string"
-    )
+    """Rounds of dropping the highest-VIF feature until every VIF is at most 10, all from one pass over the rows."""
+    return _per_covariances(_vif_covariances(spark, root), _vif_pruning,
+                            "station_id long, round int, n_features int, max_vif double, dropped_feature string")
+
+
+# ---------------------------------------------------------------- refits and ranges of the ridge forecast
+
+def _refits(group: pd.DataFrame) -> pd.DataFrame:
+    """Each test row predicted by the model of the training year, and by one fitted on all rows before its month."""
+    w, x, _ = station_matrices(group, ROLLUP)
+    y, test = w["cnt"].to_numpy(float), (w["split"] == "test").to_numpy()
+    parts = []
+    if not test.all() and test.any():
+        month = pd.to_datetime(w["dteday"]).dt.to_period("M").dt.start_time
+        centre, known = np.append(x.mean(axis=0), y.mean()), linear.Products.of(x[~test], y[~test], np.append(x.mean(axis=0), y.mean()))
+        once = known.ridge(RIDGE_ALPHA)
+        for start in sorted(month[test].unique()):
+            rows = test & (month == start).to_numpy()
+            for schedule, model in (("once", once), ("monthly", known.ridge(RIDGE_ALPHA))):
+                parts.append(pd.DataFrame({"month": start.date(), "schedule": schedule, "cnt": y[rows], "predicted": score(model, x[rows])}))
+            known += linear.Products.of(x[rows], y[rows], centre)
+    return pd.concat(parts) if parts else pd.DataFrame(columns=["month", "schedule", "cnt", "predicted"])
+
+
+def monthly_refit_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the ridge forecast over the test year, fitted once or again before every month, by month and overall."""
+    scored = per_station(rollup_rows(spark, root), _refits, "month date, schedule string, cnt double, predicted double")
+    return scored.rollup("schedule", "month").agg(*evaluate.metric_columns("cnt", "predicted")).where("schedule is not null").select(
+        "month", "schedule", F.col("n").alias("n_test"), "r2", "rmse", "mae")
+
+
+INTERVAL_SCHEMA = "station_id long, half_width double"
+
+
+def _past_errors(group: pd.DataFrame) -> pd.DataFrame:
+    """The error that nine in ten validated training rows stay below, over all folds."""
+    w, x, _ = station_matrices(group, ROLLUP)
+    train = (w["split"] == "train").to_numpy()
+    x, y = x[train], w["cnt"].to_numpy(float)[train]
+    if len(y) <= N_FOLDS:
+        return pd.DataFrame(columns=names_of(INTERVAL_SCHEMA))
+    ends = fold_ends(len(y))
+    errors = np.sort(np.concatenate([
+        np.abs(y[a:b] - score(fitted.ridge(RIDGE_ALPHA), x[a:b])) for fitted, a, b in zip(accumulate(fold_products(x, y)), ends, ends[1:])]))
+    rank = min(len(errors), -(-9 * (len(errors) + 1) // 10))
+    return pd.DataFrame({"station_id": [_station(group)], "half_width": [errors[rank - 1]]})
+
+
+def forecast_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's ridge forecast with a range that should hold nine days in ten, from errors within the training year."""
+    widths = per_station(rollup_rows(spark, root), _past_errors, INTERVAL_SCHEMA)
+    low, high = (F.greatest(F.col("cnt_predicted") + sign * F.col("half_width"), F.lit(0.0)) for sign in (-1, 1))
+    return ridge_forecast(spark, root).join(widths, "station_id").select(
+        "station_id", "dteday", "cnt_actual", "cnt_predicted", "half_width", low.alias("low"), high.alias("high"),
+        F.col("cnt_actual").between(low, high).alias("inside"))

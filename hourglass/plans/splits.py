@@ -1,4 +1,4 @@
-"""Jobs over the daily rollup split by year: the split itself, its profile, constants and test-only levels."""
+"""Train and test splits: the daily rollup by year with its profile, constants and test-only levels, and the whole feed by time."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.operators import profile
+from hourglass.operators import ordering, profile
 from hourglass.plans.hourly import daily_rollup
 from hourglass.session import run_folder, written
-from hourglass.sources import partitioned_sink
+from hourglass.sources import partitioned_sink, read_hourly
 
 log = logging.getLogger("hourglass")
 
@@ -88,3 +88,9 @@ def test_only_levels(spark: SparkSession, root: str) -> DataFrame:
         .filter((F.col("n_test_rows") > 0) & (F.col("n_train") == 0))
         .select("station_id", "column_name", "level", F.col("n_test_rows").cast("long").alias("n_test_rows"))
     )
+
+
+def network_holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """The station-hours of the feed numbered in one time order over all stations, the last fifth held out as test."""
+    hours = read_hourly(spark, root).where("ts is not null").select("station_id", "ts").distinct()
+    return ordering.hold_out_last(hours, ["ts", "station_id"]).select("station_id", "ts", "row_number", "split")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +21,29 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
-def load_time_series(
-    spark: SparkSession, path: str, time_col: str, schema: T.StructType | None = None, as_date: bool = False
-) -> DataFrame:
-    """Read a CSV and parse its time column.  Order is not imposed here: sort only on output."""
-    df = csv_scan(spark, path, schema)
-    parsed = F.to_date(F.col(time_col)) if as_date else F.to_timestamp_ntz(F.col(time_col).cast("string"))
-    return df.withColumn(time_col, parsed)
+def load_time_series(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files with a header line by line: the columns of ``schema``, ``status`` and ``damaged_line``.
+
+    Status is 'wrong_length' for a line with too few or too many fields, else
+    'bad_time' or 'bad_number' where a field does not fit its type, else
+    'loaded'.  A damaged line keeps its text, and its sound fields their values.
+    An empty field is a null and NaN a number.  Lines end at every line break.
+    """
+    line = T.StructField("damaged_line", T.StringType())
+    typed = (
+        spark.read.schema(T.StructType([*schema.fields, line])).option("header", True).option("timestampNTZFormat", LOCAL_TIME)
+        .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", line.name).csv(path)
+    )
+    # Only damaged lines are taken apart again, as text, to find out what is wrong.
+    as_text = ", ".join(f"{name} string" for name in [*schema.names, line.name])
+    fields = F.from_csv(line.name, as_text, {"columnNameOfCorruptRecord": line.name})
+    times = [f.name for f in schema.fields if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType, T.DateType))]
+    bad_time = reduce(or_, [F.col(c).isNull() & F.col("__fields")[c].isNotNull() for c in times], F.lit(False))
+    status = (
+        F.when(F.col(line.name).isNull(), "loaded").when(F.col("__fields")[line.name].isNotNull(), "wrong_length")
+        .when(bad_time, "bad_time").otherwise("bad_number")
+    )
+    return typed.withColumn("__fields", fields).withColumn("status", status).drop("__fields")
 
 
 def csv_sink(df: DataFrame, path: str, columns: Sequence[str], mode: str = "overwrite") -> None:
