@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.llm.tables import settle
@@ -24,7 +24,6 @@ _SLOTS = 1 << 16
 _BANDS, _ROWS = 10, 3
 _DRAWS = 1 << 14
 _TOGETHER = 8
-_COMMON_SLOTS = 1 << 18
 _WEIGHT_STEP = 0.05
 
 
@@ -44,6 +43,7 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
         slots = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(slots, -1)), pa.array(np.append(total[slots], texts))], ["slot", "n"])
 
+    ship_package(docs.sparkSession)
     counts = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect()
     found = {row.slot: row.n for row in counts}
     texts, table = found.pop(-1, 0), np.ones(_SLOTS)
@@ -179,22 +179,6 @@ def neighbour_pairs(shared: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
-def _commonness(texts: DataFrame, rarity: np.ndarray) -> np.ndarray:
-    """How many of ``texts`` have a shingle, by hash slot; it only orders shingles, so shared slots cost time but no pairs."""
-    def count(batches):
-        total = np.zeros(_COMMON_SLOTS, np.int64)
-        for batch in (part for whole in batches for part in blocks(whole)):
-            shingles, _ = weighted_shingles(batch.column("text"), rarity)
-            total += np.bincount((shingles.hashes % np.uint64(_COMMON_SLOTS)).astype(np.int64), minlength=_COMMON_SLOTS)
-        slots = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
-
-    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(_COMMON_SLOTS, np.int64)
-    table[found.column("slot").to_numpy()] = found.column("n").to_numpy()
-    return table
-
-
 def _openings(texts: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
     """The rarest shingles of each text, one of which it shares with every similar text.
 
@@ -203,27 +187,24 @@ def _openings(texts: DataFrame, rarity: np.ndarray, threshold: float) -> DataFra
     either text, they are not.  ``reach`` is the greatest weight of a partner
     for which a shingle leaves enough.
     """
-    common = _commonness(texts, rarity)
-
-    def open_texts(batches):
+    def take_apart(batches):
         for batch in (part for whole in batches for part in blocks(whole)):
             shingles, weights = weighted_shingles(batch.column("text"), rarity)
-            often = common[(shingles.hashes % np.uint64(_COMMON_SLOTS)).astype(np.int64)]
-            owner = shingles.owner
-            order = np.lexsort((shingles.hashes, often, owner))
-            sums = np.concatenate([[0], np.cumsum(weights[order])])
-            total = (sums[shingles.ends[1:]] - sums[shingles.ends[:-1]])[owner]
-            left = sums[shingles.ends[1:]][owner] - sums[:-1]
-            # A little more than needed, for rounding.
-            reach = left * (1 + threshold) / threshold * (1 + 1e-6) - total
-            kept = (reach >= threshold * total) & (often[order] > 1)
-            rows = pa.array(owner[kept])
+            sums, rows = np.concatenate([[0], np.cumsum(weights)]), pa.array(shingles.owner)
+            total = (sums[shingles.ends[1:]] - sums[shingles.ends[:-1]])[shingles.owner]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shingles.hashes[order][kept].view(np.int64)), batch.column("doc_id").take(rows), batch.column("class_id").take(rows),
-                 pa.array(total[kept]), pa.array(reach[kept])], ["shingle", "doc_id", "class_id", "weight", "reach"])
+                [pa.array(shingles.hashes.view(np.int64)), batch.column("doc_id").take(rows), batch.column("class_id").take(rows),
+                 pa.array(total), pa.array(weights.astype(np.float64))], ["shingle", "doc_id", "class_id", "weight", "part"])
 
-    return texts.select("doc_id", "class_id", "text").mapInArrow(
-        open_texts, "shingle long, doc_id long, class_id long, weight double, reach double")
+    shingles = settle(texts.select("doc_id", "class_id", "text").mapInArrow(
+        take_apart, "shingle long, doc_id long, class_id long, weight double, part double"), "near_shingles")
+    often = settle(shingles.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1"), "near_common_shingles")
+    # What a text holds from a shingle on, in the order from rare to common; shingles of one text alone come before all others.
+    common_first = Window.partitionBy("doc_id").orderBy(F.desc("often"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, 0)
+    # A little more than needed, for rounding.
+    reach = F.sum("part").over(common_first) * ((1 + threshold) / threshold * (1 + 1e-6)) - F.col("weight")
+    return (shingles.join(often, "shingle").withColumn("reach", reach).where(F.col("reach") >= threshold * F.col("weight"))
+            .select("shingle", "doc_id", "class_id", "weight", "reach"))
 
 
 def crowded_pairs(texts: DataFrame, rarity: np.ndarray, threshold: float) -> DataFrame:
@@ -232,6 +213,7 @@ def crowded_pairs(texts: DataFrame, rarity: np.ndarray, threshold: float) -> Dat
     Texts meet at a rare shingle and a range of weights.  Most texts at a
     common shingle are in one class, so only the others look for partners there.
     """
+    ship_package(texts.sparkSession)
     openings = settle(_openings(texts, rarity, threshold), "near_openings")
     counts = openings.groupBy("shingle", "class_id").agg(F.count("*").alias("n"))
     usual = settle(counts.groupBy("shingle").agg(F.max_by("class_id", F.struct("n", "class_id")).alias("usual"), F.count("*").alias("classes"))
