@@ -13,6 +13,7 @@ import hashlib
 import io
 import struct
 import uuid
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
@@ -45,7 +46,7 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One archive record; a revisit keeps the response's header, with the full length, and leaves out the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
@@ -53,6 +54,7 @@ def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{name}>",
+        "WARC-Date": date,
         "WARC-Target-URI": "".join((url or "").split()),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "Content-Type": "application/http; msgtype=response",
@@ -92,6 +94,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     revisits = (pages.select("page_id", digest).join(repeated, "digest").where("page_id != first")
                 .select("page_id", "digest", F.col("first").alias("refers_to")).distinct())
     dictionary = train_dictionary(pages)
+    # The tables do not say when a page was fetched, so records carry the time of archiving.
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches):
         known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -105,7 +109,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 if out is None:
                     out = store.open_output_stream(f"{root}/{name}")
                     at = out.write(struct.pack("<II", _DICTIONARY_FRAME, len(dictionary)) + dictionary)
-                frame = compressor.compress(make_record(page, url, html.encode("utf-8", "surrogatepass"), refers_to))
+                frame = compressor.compress(make_record(page, url, html.encode("utf-8", "surrogatepass"), refers_to, date))
                 places.append((f"{folder}/{name}", at, len(frame), page))
                 at += out.write(frame)
             if places:
