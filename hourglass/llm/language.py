@@ -111,14 +111,14 @@ def learn_languages(labelled: DataFrame, sample_texts: int = 64, sample_bytes: i
     The sample is the document with the smallest hash from each of
     ``sample_texts`` slots, up to ``sample_bytes`` letters a language.  Rows
     without lang or text teach nothing; if there are no others, every text is
-    ``und``.
+    ``und``.  Of rows that repeat an id and a lang, one is used.
     """
     labelled = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("doc_id", "lang", "text")
     drawn = F.xxhash64("doc_id")
     picks = (labelled.groupBy("lang", F.pmod(drawn, F.lit(sample_texts)).alias("slot"))
              .agg(F.min_by("doc_id", drawn).alias("doc_id")).select("lang", "doc_id"))
     samples: dict[str, list[str]] = {}
-    for row in labelled.join(F.broadcast(picks), ["lang", "doc_id"]).orderBy(drawn).collect():
+    for row in labelled.join(F.broadcast(picks), ["lang", "doc_id"]).dropDuplicates(["lang", "doc_id"]).orderBy(drawn).collect():
         samples.setdefault(row.lang, []).append(row.text)
     return build_languages(samples or {UNDETERMINED: [""]}, sample_bytes)
 

@@ -171,12 +171,12 @@ class Classifier:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = 20_000) -> Classifier:
     """Learn from a bounded sample of ``docs`` (doc_id, text): the ``sample_texts`` documents of ``labels`` (doc_id, toxic) with the smallest id hashes.
 
-    Null labels teach nothing.  Without labelled documents every text scores 0.5.
+    Null labels teach nothing, and of rows that repeat an id one is used.  Without labelled documents every text scores 0.5.
     """
     picks = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
              .orderBy(F.xxhash64("doc_id", F.lit("toxicity")), "doc_id").limit(sample_texts))
     ship_package(docs.sparkSession)
-    labelled = settle(docs.select("doc_id", "text").join(F.broadcast(picks), "doc_id").select("toxic", "text"), "toxicity_sample")
+    labelled = settle(docs.select("doc_id", "text").join(F.broadcast(picks), "doc_id").dropDuplicates(["doc_id"]).select("toxic", "text"), "toxicity_sample")
     beginnings = find_beginnings(labelled)
 
     def features(batches):

@@ -113,7 +113,8 @@ def test_similar_pairs_are_found_among_many_texts_with_the_same_boilerplate(spar
     pairs = {(a, b) for a in range(400) for b in range(a + 1, 400) if near.similarity(sides[a], sides[b]) >= 0.8}
     assert pairs == {(2 * n, 2 * n + 1) for n in range(200)}
     alone = pages.withColumn("class_id", F.col("doc_id"))
-    assert pairs <= {(row.a, row.b) for row in near.crowded_pairs(alone, rarity, 0.8).collect()}
+    found = {(row.a, row.b) for row in near.crowded_pairs(alone, rarity, 0.8).collect()}
+    assert pairs <= found and len(found) < 2 * len(pairs)
     assert all(row.class_id == row.doc_id // 2 * 2 for row in near.near_duplicate_classes(pages).collect())
 
 
@@ -252,3 +253,13 @@ def test_pipeline_keeps_every_distinct_text_of_a_repeated_id(spark, odd):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, odd)
     assert sorted(row.text for row in kept.collect()) == sorted([" ".join(base), plain(41, 60), plain(42, 60)])
+
+
+def test_an_id_repeated_many_times_adds_one_row_to_a_sample(spark):
+    # Invented rows: one id stands for 20,000 equal rows.
+    rows = spark.range(20_000).selectExpr("7L doc_id", "'ein satz' text", "'de' lang").union(spark.createDataFrame([(8, "a sentence", "en")]))
+    once = language.learn_languages(rows.distinct())
+    found = language.learn_languages(rows)
+    assert found.names == once.names and found.moves.tolist() == once.moves.tolist()
+    labels = spark.createDataFrame([(7, 1), (8, 0)], "doc_id long, toxic int")
+    assert toxicity.learn_toxicity(rows, labels).weights.tolist() == toxicity.learn_toxicity(rows.distinct(), labels).weights.tolist()
