@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.operators import clean, features, ordering, profile
@@ -23,9 +23,14 @@ DAILY_COLUMNS = [f.name for f in DAILY_SCHEMA.fields]
 AUDIT_DATE = dt.date(2024, 1, 1)
 
 
-def repaired_humidity(spark: SparkSession, root: str) -> DataFrame:
-    """Daily records with zero or missing humidity interpolated along each station's days."""
+def repaired_humidity(spark: SparkSession, root: str, zeros: Observation | None = None) -> DataFrame:
+    """Daily records with zero or missing humidity interpolated along each station's days.
+
+    ``zeros`` counts the records with zero humidity, as n, when the result is used.
+    """
     daily = read_daily_records(spark, root)
+    if zeros is not None:
+        daily = daily.observe(zeros, F.count_if(F.col("hum") == 0).alias("n"))
     return clean.interpolate_linear(
         daily, SERIES, "dteday", "hum", missing=F.col("hum") == 0, flag_col="hum_was_missing"
     ).select(*DAILY_COLUMNS, "hum_was_missing")
@@ -33,12 +38,11 @@ def repaired_humidity(spark: SparkSession, root: str) -> DataFrame:
 
 def humidity_repair(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Repair humidity, report how many zeros were replaced, write the repaired table and return it."""
-    raw = read_daily_records(spark, root)
-    n_zero = raw.filter(F.col("hum") == 0).count()
-    repaired = repaired_humidity(spark, root)
+    zeros = Observation("zero humidity")
+    repaired = repaired_humidity(spark, root, zeros)
     out_path = out_path or run_folder(spark, "humidity_repair")
     repaired.write.mode("overwrite").parquet(out_path)
-    log.warning("humidity repair replaced %d zero values; table written to %s", n_zero, out_path)
+    log.warning("humidity repair replaced %d zero values; table written to %s", zeros.get["n"], out_path)
     return spark.read.parquet(out_path)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hourglass.functions.columns import sunday_weekday
 from hourglass.plans.models import per_station
 from hourglass.sources import read_hourly
-from hourglass.streaming.ingest import best_per_key
+from hourglass.streaming.ingest import KEYS, PRIORITY, best_per_key
 
 MEASURES = ("t1", "hum", "wind_speed", "is_holiday")
 LEVELS = ("hour", "weekday", "mnth", "weather_code")
@@ -24,7 +24,8 @@ LEVELS = ("hour", "weekday", "mnth", "weather_code")
 
 def _complete_readings(spark: SparkSession, root: str) -> DataFrame:
     """The current reading of every station-hour that has all inputs; a humidity of 0 is impossible and counts as missing."""
-    readings = best_per_key(read_hourly(spark, root).where("ts is not null")).where("hum != 0")
+    feed = read_hourly(spark, root).where("ts is not null").select(*KEYS, *PRIORITY, "cnt", *MEASURES, "weather_code")
+    readings = best_per_key(feed).where("hum != 0")
     calendar = {"hour": F.hour("ts"), "weekday": sunday_weekday(F.to_date("ts")), "mnth": F.month("ts"),
                 "weather_code": F.col("weather_code").cast("int")}
     return readings.withColumns(calendar).select("station_id", "cnt", *MEASURES, *LEVELS).dropna()

@@ -21,7 +21,7 @@ from hourglass.sources import (
     read_weather_codes,
 )
 from hourglass.sources.tables import HOURLY_SCHEMA
-from hourglass.streaming.ingest import best_per_key
+from hourglass.streaming.ingest import KEYS, PRIORITY, best_per_key
 
 log = logging.getLogger("hourglass")
 
@@ -96,7 +96,8 @@ def feed_from_damaged_csv(spark: SparkSession, feed_path: str, out_path: str) ->
 
 def feed_undercount(spark: SparkSession, root: str) -> DataFrame:
     """Rentals and hours that the hourly feed lacks against the trusted daily records, per station and month."""
-    current = best_per_key(read_hourly(spark, root).where("ts is not null")).where("cnt is not null")
+    feed = read_hourly(spark, root).where("ts is not null").select(*KEYS, *PRIORITY, "cnt")
+    current = best_per_key(feed).where("cnt is not null")
     hourly = current.groupBy("station_id", F.to_date("ts").alias("dteday")).agg(
         F.count(F.lit(1)).alias("hours"), F.sum("cnt").alias("found"))
     daily = read_daily_records(spark, root).dropDuplicates(["station_id", "dteday"]).select("station_id", "dteday", "cnt")

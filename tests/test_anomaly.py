@@ -4,6 +4,9 @@ import numpy as np
 import pytest
 
 from hourglass.operators import anomaly
+from hourglass.plans import anomalies
+from hourglass.plans.daily import ANOMALY_FEATURES
+from hourglass.sources import read_daily_records
 
 FEATURES = ["a", "b", "c"]
 
@@ -64,3 +67,34 @@ def test_cause_tie_goes_to_the_first_feature(spark):
     best = anomaly.top_cause(F.col("raw"), F.col("v"), ["x", "y", "z"])
     got = [(r["f"], r["d"]) for r in df.select(best["feature"].alias("f"), best["delta"].alias("d")).collect()]
     assert got == [("y", 4.0), ("x", -1.0), ("x", 1.0)]
+
+
+def test_reports_agree_with_the_scored_days(spark, odd):
+    """The overlay, the causes and the explained days all tell the same of one forest."""
+    scored = anomalies.scored_days(spark, odd).toPandas().set_index(["station_id", "dteday"])
+    records = read_daily_records(spark, odd).toPandas().set_index(["station_id", "dteday"])
+    flagged = scored[scored.is_anomaly]
+
+    overlay = anomalies.anomaly_overlay(spark, odd).toPandas()
+    assert len(overlay) == len(scored) * len(ANOMALY_FEATURES)
+    marked = overlay[overlay.is_top_cause]
+    assert {(row.station_id, row.dteday): row.feature for row in marked.itertuples()} == flagged.top_cause.to_dict()
+    for feature, rows in overlay.groupby("feature"):
+        values = rows.set_index(["station_id", "dteday"]).value
+        np.testing.assert_array_equal(values.to_numpy(float), records[feature].loc[values.index].to_numpy(float))
+
+    causes = anomalies.anomaly_top_causes(spark, odd).toPandas()
+    for key, rows in causes.groupby(["station_id", "dteday"]):
+        rows = rows.sort_values("feature_order")
+        gains = np.array(scored.variant_scores[key]) - scored.raw_score[key]
+        assert rows.feature.tolist() == list(ANOMALY_FEATURES) and rows.delta.tolist() == pytest.approx(gains.tolist())
+        assert rows.is_top_cause.tolist() == [feature == ANOMALY_FEATURES[int(gains.argmax())] for feature in ANOMALY_FEATURES]
+
+    explained = anomalies.anomaly_detection_explained(spark, odd).toPandas()
+    assert len(explained) == len(flagged)
+    for _, rows in explained.groupby("station_id"):
+        rows = rows.sort_values("anomaly_rank")
+        assert rows.anomaly_rank.tolist() == list(range(1, len(rows) + 1)) and rows.anomaly_score.is_monotonic_increasing
+    for row in explained.itertuples():
+        key = row.station_id, row.dteday
+        assert (row.top_cause, row.cnt) == (scored.top_cause[key], records.cnt[key]) and row.top_cause_delta == pytest.approx(scored.top_cause_delta[key])

@@ -1,7 +1,14 @@
+"""Jobs over the daily records against reference SQL and pandas."""
+
+import glob
+
+import numpy as np
 import pytest
 
-from hourglass.plans import daily
+from hourglass.plans import daily, splits
+from hourglass.plans.hourly import daily_rollup
 from hourglass.plans.sql import reference_sql
+from hourglass.sources import read_daily_records
 
 from tests.compare import assert_same, run_sql
 
@@ -29,3 +36,39 @@ CASES = [
 def test_matches_reference_sql(spark, name, job, keys, folder, sf001, odd):
     root = sf001 if folder == "sf0.01" else odd
     assert_same(job(spark, root), run_sql(root, reference_sql(name)), keys=keys)
+
+
+def test_design_matrix_matches_pandas(spark, odd):
+    rows = daily.repaired_humidity(spark, odd).toPandas()
+    wanted = {}
+    for station, days in rows.groupby("station_id"):
+        levels = {c: sorted(days[c].dropna().unique())[1:] for c in ("season", "mnth", "weekday", "weathersit")}
+        for day in days.itertuples():
+            for c in ("temp", "hum", "windspeed", "yr", "holiday"):
+                wanted[station, day.dteday, c] = float(getattr(day, c))
+            for c, found in levels.items():
+                wanted |= {(station, day.dteday, f"{c}_{int(level)}"): float(getattr(day, c) == level) for level in found}
+    found = {tuple(row[:3]): np.nan if row.value is None else row.value for row in daily.daily_design_matrix(spark, odd).collect()}
+    assert found.keys() == wanted.keys()
+    assert [found[key] for key in wanted] == pytest.approx(list(wanted.values()), nan_ok=True)
+
+
+def test_approximate_quartiles_are_near_their_rank(spark, odd):
+    days = read_daily_records(spark, odd).toPandas().groupby("station_id").cnt
+    for row in daily.approx_describe_daily_demand(spark, odd).collect():
+        values = np.sort(days.get_group(row.station_id))
+        assert row.n_days == len(values) and row.n_distinct_approx == pytest.approx(len(set(values)), rel=0.05)
+        for share, value in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+            ranks = 1 + np.flatnonzero(values == value)
+            assert len(ranks) and np.abs(ranks - share * len(values)).min() <= 0.01 * len(values) + 1
+
+
+def test_years_are_written_apart_and_other_rows_reported(spark, odd, tmp_path):
+    found = splits.daily_split_by_year(spark, odd, f"{tmp_path}/years").toPandas()
+    whole = daily_rollup(spark, odd).toPandas()
+    assert len(found) == len(whole)
+    assert (found.split == found.yr.map({2023: "train", 2024: "test"}).fillna("excluded")).all()
+    assert {path.rsplit("=")[-1] for path in glob.glob(f"{tmp_path}/years/yr=*")} == {"2023", "2024"}
+    for year in (2023, 2024):
+        part = spark.read.parquet(f"{tmp_path}/years/yr={year}").toPandas()
+        assert sorted(zip(part.station_id, part.dteday)) == sorted(zip(*(found[found.yr == year][c] for c in ("station_id", "dteday"))))

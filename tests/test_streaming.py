@@ -70,3 +70,17 @@ def test_ingest_is_order_and_batch_independent(spark, sf001):
     assert a.count() == keys
     quarantined = spark.read.parquet(f"{out}/0/q").count()
     assert quarantined == raw.filter(F.col("ts").isNull()).count()
+
+
+def test_ingest_goes_on_where_it_was_stopped(spark, sf0001, tmp_path):
+    """Stopped after half of the files and once more in the middle of the rest, the ingest neither loses nor repeats a row."""
+    folder, names = _split_feed(spark, sf0001, 4)
+    paths = [f"{tmp_path}/{name}" for name in ("table", "quarantine", "checkpoint")]
+    ingest.run_ingest(spark, _publish(folder, names[:2]), *paths)
+    query = ingest.start_ingest(spark, _publish(folder, names[2:]), *paths, max_files_per_trigger=1, available_now=False, processing_time="0 seconds")
+    query.stop()
+    found = ingest.run_ingest(spark, os.path.join(folder, "feed"), *paths)
+    raw = read_hourly(spark, sf0001)
+    wanted = ingest.best_per_key(ingest.clean_readings(raw.where("ts is not null"))).select(*found.columns)
+    assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
+    assert spark.read.parquet(paths[1]).count() == raw.where("ts is null").count()
