@@ -121,7 +121,7 @@ def test_inflation_is_the_inverse_correlation(spark):
     random = np.random.default_rng(3)
     x = random.normal(size=(200, 4))
     x[:, 3] = x[:, 0] + 0.2 * random.normal(size=200)
-    assert linear.vif(x).tolist() == pytest.approx(np.diag(np.linalg.inv(np.corrcoef(x.T))).tolist())
+    assert linear.inflation(np.cov(x.T)).tolist() == pytest.approx(np.diag(np.linalg.inv(np.corrcoef(x.T))).tolist())
 
 
 def test_pruning_starts_from_the_reported_inflation(spark, sf001):

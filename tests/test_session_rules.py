@@ -50,4 +50,4 @@ def test_saturated_fit_has_no_likelihood():
 
 
 def test_a_single_feature_has_no_inflation():
-    assert linear.vif(np.ones((4, 1))).tolist() == [1.0]
+    assert linear.inflation(np.zeros((1, 1))).tolist() == [1.0]
