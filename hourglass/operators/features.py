@@ -98,13 +98,18 @@ def model_rows(df: DataFrame, spec: DesignSpec, carry: Sequence[str] = ()) -> Da
     )
 
 
-def encode(group: pd.DataFrame, spec: DesignSpec) -> tuple[pd.DataFrame, np.ndarray, list[str]]:
-    """The inputs of ``design_long`` for one series' ``model_rows``: rows in date order, matrix, column names."""
+def encode(group: pd.DataFrame, spec: DesignSpec, levels_from: str | None = None) -> tuple[pd.DataFrame, np.ndarray, list[str]]:
+    """The inputs of ``design_long`` for one series' ``model_rows``: rows in date order, matrix, column names.
+
+    ``levels_from`` names the split whose rows alone say which category levels
+    there are; a level that occurs only elsewhere gives zeros.
+    """
     rows = group.sort_values(spec.date).reset_index(drop=True)
+    known = np.ones(len(rows), bool) if levels_from is None else (rows["split"] == levels_from).to_numpy()
     inputs = {c: rows[c].to_numpy(float) for c in spec.continuous}
     for c in spec.nominal:
         codes = rows[c].to_numpy(float)
-        for level in np.unique(codes[~np.isnan(codes)])[1:]:
+        for level in np.unique(codes[known & ~np.isnan(codes)])[1:]:
             inputs[f"{c}_{int(level)}"] = (codes == level).astype(float)
     return rows, np.column_stack(list(inputs.values())), list(inputs)
 

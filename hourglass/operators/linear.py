@@ -261,6 +261,37 @@ class Products:
         w = np.linalg.solve(n * gram + alpha * np.eye(len(sd)), n * moment)
         return self.centre[:-1] + means[:-1], sd, float(self.centre[-1] + means[-1]), w
 
+    def covariances(self) -> np.ndarray:
+        """The population covariances of inputs and label; exactly 0 for an input that does not vary."""
+        n, means = self.sums[0, 0], self.sums[0, 1:] / self.sums[0, 0]
+        squares = self.sums[1:, 1:] / n
+        found = squares - np.outer(means, means)
+        constant = np.diag(found) <= 1e-12 * np.diag(squares)
+        found[constant], found[:, constant] = 0.0, 0.0
+        return found
+
+    def least_squares(self) -> tuple[float, np.ndarray]:
+        """Intercept and slopes of least squares; of equally good fits the one with the smallest coefficients.
+
+        Inputs that do not vary get 0.
+        """
+        found = self.covariances()
+        varies = np.flatnonzero(np.diag(found)[:-1] > 0)
+        means = self.centre + self.sums[0, 1:] / self.sums[0, 0]
+        sd = np.sqrt(np.diag(found)[varies])
+        sizes, directions = np.linalg.eigh(found[np.ix_(varies, varies)] / np.outer(sd, sd))
+        flat = sizes <= 1e-10 * sizes.max(initial=0.0)
+        steep = directions[:, ~flat]
+        slopes = steep @ ((steep.T @ (found[varies, -1] / sd)) / sizes[~flat]) / sd
+        fit = np.concatenate([[means[-1] - means[varies] @ slopes], slopes])
+        # Along these directions of intercept and slopes the fitted values stay the same.
+        free = directions[:, flat] / sd[:, None]
+        free, _ = np.linalg.qr(np.vstack([-means[varies] @ free, free]))
+        fit -= free @ (free.T @ fit)
+        out = np.zeros(len(means) - 1)
+        out[varies] = fit[1:]
+        return float(fit[0]), out
+
     def r2(self, model: tuple[np.ndarray, np.ndarray, float, np.ndarray]) -> float:
         """R² of a fitted model over these rows; for a constant label 1 when the fit is exact, else 0."""
         mu, sd, b, w = model

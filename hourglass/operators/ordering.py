@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.session import written
@@ -43,6 +43,22 @@ def hold_out_last(df: DataFrame, order: Sequence[str], test_size: float = 0.2) -
     return numbered.withColumn("split", F.when(F.col("row_number") > n - int(n * test_size), "test").otherwise("train"))
 
 
+def time_at(df: DataFrame, time: str, position: int) -> Column:
+    """The time of the row at ``position`` (1..n) in time order, as a literal of the column's type.
+
+    Rows are counted by day, then by second within the day found, then by exact
+    time within that second, so no task orders more than a million values.
+    """
+    second = F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+    for part in (F.to_date(time), second, F.col(time)):
+        counts = df.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+        upto = counts.withColumn("upto", F.sum("n").over(Window.orderBy("part"))).where(F.col("upto") >= position)
+        found = upto.select(F.min_by(F.struct(F.col("part").cast("string").alias("part"), "n", "upto"), "part").alias("r")).first().r
+        position -= found.upto - found.n
+        df = df.where(part == F.lit(found.part).cast(counts.schema["part"].dataType))
+    return F.lit(found.part).cast(df.schema[time].dataType)
+
+
 def chronological_split(
     df: DataFrame, keys: Sequence[str], order: str, test_size: float = 0.2, split_col: str = "split"
 ) -> DataFrame:

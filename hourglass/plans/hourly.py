@@ -216,6 +216,36 @@ def city_daily_demand(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def daily_total_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and day: the rentals known 24 hours after the day's end, those known now, and what changed them.
+
+    A station-hour's reading is the one received last, among those received by
+    then or among all.  ``n_added`` counts station-hours that had no reading yet,
+    ``n_corrected`` those whose count is another now.
+    """
+    day = F.to_date("ts")
+    received = F.struct("received_at", "message_id")
+    in_time = F.col("received_at") < F.date_add(day, 2).cast("timestamp_ntz")
+    # The count is wrapped, as an hour without any reading differs from a reading without a count.
+    hours = (
+        read_hourly(spark, root).where("ts is not null")
+        .groupBy("city_id", "station_id", "ts")
+        .agg(F.max_by(F.struct("cnt"), F.when(in_time, received)).alias("published"), F.max_by(F.struct("cnt"), received).alias("final"))
+    )
+    corrected = F.col("published").isNotNull() & ~F.col("published.cnt").eqNullSafe(F.col("final.cnt"))
+    return (
+        hours.groupBy("city_id", day.alias("dteday"))
+        .agg(
+            F.coalesce(F.sum("published.cnt"), F.lit(0)).alias("cnt_published"),
+            F.coalesce(F.sum("final.cnt"), F.lit(0)).alias("cnt_final"),
+            F.count_if(F.col("published").isNull()).alias("n_added"),
+            F.count_if(corrected).alias("n_corrected"),
+        )
+        .select("city_id", "dteday", "cnt_published", "cnt_final", (F.col("cnt_final") - F.col("cnt_published")).alias("change"),
+                "n_added", "n_corrected")
+    )
+
+
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per reading day: rows, rows arriving more than a day late, their share and the longest delay."""
     hourly = read_hourly(spark, root).filter(F.col("ts").isNotNull())

@@ -42,14 +42,19 @@ RECORDS = features.DAILY_RECORDS_DESIGN
 
 # ---------------------------------------------------------------- designs
 
-def rollup_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Model rows of the yearly rollup, one per station-day of the train and test years."""
-    rows = yearly_split(spark, root).filter(F.col("split").isin("train", "test"))
+def complete_days(split_days: DataFrame) -> DataFrame:
+    """Model rows of a rollup split by year: its station-days of the train and test years that lack no plain input."""
+    rows = split_days.filter(F.col("split").isin("train", "test"))
     for c in ROLLUP.continuous:
         rows = rows.filter(F.col(c).isNotNull())
     return features.model_rows(rows, ROLLUP, carry=("cnt", "split", "n_hours_recorded"))
 
 
+def rollup_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Model rows of the yearly rollup, one per station-day of the train and test years."""
+    return complete_days(yearly_split(spark, root))
+
+
 def records_rows(spark: SparkSession, root: str) -> DataFrame:
     """The humidity-repaired daily records, one row per station-day, with each row's chronological split."""
     rows = ordering.chronological_split(repaired_humidity(spark, root), ["station_id"], "dteday")
@@ -79,9 +84,9 @@ def _station(group: pd.DataFrame) -> int:
     return int(group["station_id"].iloc[0])
 
 
-def station_matrices(group: pd.DataFrame, spec: features.DesignSpec):
+def station_matrices(group: pd.DataFrame, spec: features.DesignSpec, levels_from: str | None = None):
     """A station's model rows in date order, their input matrix and the names of its columns."""
-    rows, x, names = features.encode(group, spec)
+    rows, x, names = features.encode(group, spec, levels_from)
     complete = ~np.isnan(x).any(axis=1)
     return rows[complete].reset_index(drop=True), x[complete], names
 

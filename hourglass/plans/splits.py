@@ -22,11 +22,15 @@ PROFILED = (
 LEVEL_COLUMNS = ("mnth", "weekday", "weather_code")
 
 
-def yearly_split(spark: SparkSession, root: str) -> DataFrame:
-    """The daily rollup with ``split``: train for the training year, test for the test year, else excluded."""
+def split_by_year(daily: DataFrame) -> DataFrame:
+    """``daily`` with ``split``: train for the training year, test for the test year, else excluded."""
     yr = F.col("yr")
-    split = F.when(yr == TRAIN_YEAR, "train").when(yr == TEST_YEAR, "test").otherwise("excluded")
-    return daily_rollup(spark, root).withColumn("split", split)
+    return daily.withColumn("split", F.when(yr == TRAIN_YEAR, "train").when(yr == TEST_YEAR, "test").otherwise("excluded"))
+
+
+def yearly_split(spark: SparkSession, root: str) -> DataFrame:
+    """The daily rollup of the hourly feed, split by year."""
+    return split_by_year(daily_rollup(spark, root))
 
 
 def daily_split_by_year(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:

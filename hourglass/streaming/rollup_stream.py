@@ -12,6 +12,8 @@ state off the JVM heap (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourglass.functions.columns import nan_to_null
@@ -34,14 +36,18 @@ def start_daily_rollup_stream(
     spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
     pattern: str = "hourly_readings*.parquet", max_files_per_trigger: int | None = None,
     available_now: bool = True, processing_time: str | None = None,
+    write_batch: Callable[[DataFrame, int], None] | None = None,
 ):
-    """Start the stream; returns the running query.  The daily table is ``read_daily_table(table_path)``."""
+    """Start the stream; returns the running query.  The daily table is ``read_daily_table(table_path)``.
+
+    ``write_batch`` replaces the writer of a batch's changed days, for jobs that do more with them.
+    """
     daily = rollup.add_day_calendar(rollup.daily_partials(hourly_stream(spark, source_dir, pattern, max_files_per_trigger)))
     cols = [c for c in rollup.DAILY_COLUMNS if c not in ("instant", "dteday")]
     writer = (
         daily.select("station_id", "dteday", *cols)
         .writeStream.outputMode("update")
-        .foreachBatch(batch_writer(table_path))
+        .foreachBatch(write_batch or batch_writer(table_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")

@@ -18,6 +18,7 @@ CASES = [
     ("weather_code_labels", hourly.weather_code_labels, ["weather_code"]),
     ("city_daily_demand", hourly.city_daily_demand, ["city_id", "dteday"]),
     ("late_arrival_profile", hourly.late_arrival_profile, ["dteday"]),
+    ("daily_total_restatements", hourly.daily_total_restatements, ["city_id", "dteday"]),
     ("missing_hour_runs", hourly.missing_hour_runs, ["station_id", "first_missing"]),
 ]
 
