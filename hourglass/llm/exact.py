@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import zlib
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from hourglass.llm.tables import settle
 from hourglass.llm.words import text_bytes
 from hourglass.session import ship_package
 
-_SLOTS = 1 << 18
+_BEGINNING = 64
 _SPACES = b" \t\n\x0b\x0c\r"
 
 
@@ -26,53 +25,36 @@ def _without_spaces(texts: pa.Array) -> list[bytes]:
     return [raw[a:b].translate(None, _SPACES) for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
 
-def _slots(texts: list[bytes]) -> np.ndarray:
-    """For each text, the slot of its length and that of its length and beginning."""
-    lengths = [len(text) for text in texts]
-    begun = [zlib.crc32(text[:64], length) for text, length in zip(texts, lengths)]
-    return np.column_stack([np.array(lengths, np.int64) % _SLOTS, _SLOTS + np.array(begun, np.int64) % _SLOTS]).reshape(-1, 2)
+def outline_texts(docs: DataFrame) -> DataFrame:
+    """For each row of ``docs`` (doc_id, text): doc_id, chars, and of the text without white space length, begun, text_sha256.
 
-
-def _shared_slots(docs: DataFrame) -> np.ndarray:
-    """Which slots hold two texts or more.
-
-    Their number is fixed, so what the workers get does not grow with the
-    corpus.  Texts that share a slot by chance are told apart by the next,
-    stricter level; equal texts always share all slots.
+    ``begun`` is a hash of the first bytes.  The length is known only once a
+    text has been read to its end, so the full hash is taken in the same pass;
+    reading the texts again for it would cost more than it saves.
     """
-    def count(batches):
+    def outline(batches):
         for batch in batches:
-            slots, n = np.unique(_slots(_without_spaces(batch.column("text"))), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(n)], ["slot", "n"])
+            texts = _without_spaces(batch.column("text"))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pc.fill_null(pc.utf8_length(batch.column("text")), 0).cast(pa.int64()),
+                 pa.array([len(text) for text in texts], pa.int64()), pa.array([zlib.crc32(text[:_BEGINNING]) for text in texts], pa.int64()),
+                 pa.array([hashlib.sha256(text).hexdigest() for text in texts], pa.string())],
+                ["doc_id", "chars", "length", "begun", "text_sha256"])
 
-    shared = np.zeros(2 * _SLOTS, bool)
-    found = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
-    shared[found.select("slot").toArrow()["slot"].to_numpy()] = True
-    return shared
+    ship_package(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        outline, "doc_id long, chars long, length long, begun long, text_sha256 string")
 
 
-def hash_candidates(docs: DataFrame, every_text: bool = False) -> DataFrame:
-    """The texts of ``docs`` (doc_id, text) that may repeat another one: doc_id, chars, text_sha256, candidate.
+def possible_copies(outlines: DataFrame) -> DataFrame:
+    """The rows of ``outlines`` that share first their length and then their beginning with another row.
 
-    Only texts that share their length, and then their beginning, with another
-    are hashed in full.  ``every_text`` adds the others, with candidate false,
-    for callers who need all hashes.
+    Both levels are counted over all rows, so they sort out as much in a large
+    corpus as in a small one.
     """
-    ship_package(docs.sparkSession)
-    shared = _shared_slots(docs)
-
-    def hashed(batches):
-        for batch in batches:
-            texts = _without_spaces(batch.column("text"))
-            candidate = shared[_slots(texts)].all(axis=1)
-            hashes = [hashlib.sha256(text).hexdigest() if every_text or may else None for text, may in zip(texts, candidate)]
-            chars = pc.fill_null(pc.utf8_length(batch.column("text")), 0).cast(pa.int64())
-            rows = pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), chars, pa.array(hashes, pa.string()), pa.array(candidate)], ["doc_id", "chars", "text_sha256", "candidate"])
-            yield rows if every_text else rows.filter(rows.column("candidate"))
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        hashed, "doc_id long, chars long, text_sha256 string, candidate boolean")
+    counts = outlines.groupBy("length", "begun").agg(F.count("*").alias("n"))
+    shared = settle(counts.where("n > 1").select("length", "begun"), "shared_beginnings")
+    return outlines.join(shared, ["length", "begun"], "left_semi")
 
 
 def mark_duplicates(docs: DataFrame) -> DataFrame:
@@ -84,8 +66,8 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     its keep_id, so all rows with that id are marked as kept.  A row without
     doc_id stays only where no equal text has one.  Other columns are ignored.
     """
-    hashed = settle(hash_candidates(docs, every_text=True), "text_hashes")
-    groups = settle(hashed.where("candidate").groupBy("text_sha256")
+    hashed = settle(outline_texts(docs), "text_outlines")
+    groups = settle(possible_copies(hashed).groupBy("text_sha256")
                     .agg(F.min(F.struct(F.col("doc_id").isNull(), -F.col("chars"), "doc_id")).alias("best"), F.count("*").alias("group_size"))
                     .where("group_size > 1").select("text_sha256", F.col("best.doc_id").alias("keep_id"), "group_size"), "duplicate_groups")
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))

@@ -93,6 +93,13 @@ def test_exact_duplicates_match_brute_force(docs, empty, texts):
     assert {row.doc_id: row.kept for row in nameless.collect()} == {None: False, 5: True}
 
 
+def test_only_texts_of_equal_length_and_beginning_are_compared_in_full(spark):
+    begun = "x" * 64
+    texts = ["one", "two", "o ne", begun + "ab", begun + "cd", begun + "abc", "four"]
+    outlines = exact.outline_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {row.doc_id for row in exact.possible_copies(outlines).collect()} == {0, 2, 3, 4}
+
+
 def test_near_duplicates_share_a_class(docs, empty):
     classes = {row.doc_id: row.class_id for row in near.near_duplicate_classes(docs).collect()}
     assert {classes[n] for n in range(4)} == {0}
