@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourglass.session import run_folder
+from hourglass.sources.tables import stream_path
 from hourglass.streaming import ingest, rollup_stream
 from hourglass.streaming.upsert import compact
 
@@ -17,7 +18,7 @@ def daily_rollup_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the hourly feed into the daily station rollup and return the table once all rows are in."""
     base = run_folder(spark, "daily_rollup_stream")
     rollup_stream.run_daily_rollup_stream(
-        spark, root, f"{base}/changes", f"{base}/checkpoint", pattern="hourly_readings.parquet"
+        spark, stream_path(root, "hourly_readings"), f"{base}/changes", f"{base}/checkpoint", pattern="*"
     )
     return compact(spark, f"{base}/changes", f"{base}/table", rollup_stream.KEYS)
 
