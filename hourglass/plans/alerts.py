@@ -22,6 +22,7 @@ from hourglass.operators import linear
 from hourglass.plans.models import RIDGE_ALPHA, ROLLUP, complete_days, per_station, station_matrices
 from hourglass.plans.splits import split_by_year
 from hourglass.session import run_folder, written
+from hourglass.sources.tables import stream_path
 from hourglass.streaming import rollup_stream
 from hourglass.streaming.upsert import batch_writer, read_latest, run_until_idle
 
@@ -91,5 +92,5 @@ def run_alert_stream(spark: SparkSession, source_dir: str, base: str, **options)
 
 def demand_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the hourly feed and return the full days of 2024 whose rentals lie far from their station's forecast."""
-    found = run_alert_stream(spark, root, run_folder(spark, "demand_alert_stream"), pattern="hourly_readings.parquet")
+    found = run_alert_stream(spark, stream_path(root, "hourly_readings"), run_folder(spark, "demand_alert_stream"), pattern="*")
     return written(found, "demand_alerts")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hourglass.plans import hourly, streams
+from hourglass.plans import alerts, hourly, streams
 from hourglass.sources.tables import HOURLY_SCHEMA
 from tests.compare import assert_same
 
@@ -32,3 +32,9 @@ def test_rollup_stream_reads_a_folder(spark, feed):
     found = streams.daily_rollup_stream(spark, feed)
     assert found.count() == 160
     assert_same(found, hourly.daily_rollup(spark, feed).select(*found.columns).toPandas(), keys=["station_id", "dteday"])
+
+
+def test_alert_stream_reads_a_folder(spark, feed):
+    found = alerts.demand_alert_stream(spark, feed)
+    assert found.where("cnt_actual = 12000 and dteday = '2024-03-21'").count() == 2
+    assert_same(found, alerts.alerts_of(hourly.daily_rollup(spark, feed)).toPandas(), keys=["station_id", "dteday"])
