@@ -27,7 +27,7 @@ def hourly_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the hourly feed exactly once into a clean table of current readings per station-hour."""
     base = run_folder(spark, "hourly_ingest")
     current = ingest.run_ingest(
-        spark, root, f"{base}/changes", f"{base}/quarantine", f"{base}/checkpoint", pattern="hourly_readings.parquet"
+        spark, stream_path(root, "hourly_readings"), f"{base}/changes", f"{base}/quarantine", f"{base}/checkpoint", pattern="*"
     )
     compact(spark, f"{base}/changes", f"{base}/table", ingest.KEYS, ingest.PRIORITY)
     return spark.read.parquet(f"{base}/table").select(*current.columns)

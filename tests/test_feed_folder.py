@@ -38,3 +38,9 @@ def test_alert_stream_reads_a_folder(spark, feed):
     found = alerts.demand_alert_stream(spark, feed)
     assert found.where("cnt_actual = 12000 and dteday = '2024-03-21'").count() == 2
     assert_same(found, alerts.alerts_of(hourly.daily_rollup(spark, feed)).toPandas(), keys=["station_id", "dteday"])
+
+
+def test_ingest_reads_a_folder(spark, feed):
+    found = streams.hourly_feed_ingest(spark, feed)
+    assert found.count() == 3840
+    assert found.select("message_id").exceptAll(spark.read.parquet(f"{feed}/hourly_readings.parquet").select("message_id")).count() == 0
