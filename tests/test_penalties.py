@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hourglass.plans import comparisons
+from hourglass.operators import linear
+from hourglass.plans import comparisons, models
 
 
 @pytest.fixture(scope="module")
@@ -24,3 +25,20 @@ def test_leaderboard_scores_a_station_opened_during_the_year(opened_in_march):
     found = comparisons._leaderboard_rows(opened_in_march)
     assert found.groupby("model").size().to_dict() == dict.fromkeys(("lasso", "ols", "ridge"), len(opened_in_march))
     assert np.isfinite(found["predicted"]).all()
+
+
+def test_tuning_ends_for_a_station_opened_during_the_year(opened_in_march):
+    assert set(models.tuned_penalties(opened_in_march)) == {"ridge", "lasso"}
+
+
+@pytest.mark.parametrize("alpha", [1e-3, 1.0, 1e3])
+def test_lasso_is_optimal_where_levels_add_up_to_one(alpha):
+    levels = np.arange(60) % 5
+    x = (levels[:, None] == np.arange(5)).astype(float)
+    y = 1000.0 * levels + np.random.default_rng(0).normal(0, 100, 60)
+    mu, sd = linear.scaler(x)
+    z = (x - mu) / sd
+    intercept, w = linear.lasso_standardized(z, y, alpha)
+    pull = z.T @ (y - intercept - z @ w) / len(y)
+    assert np.allclose(pull[w != 0], alpha * np.sign(w[w != 0]), atol=1e-8)
+    assert (np.abs(pull) <= alpha + 1e-8).all()
