@@ -135,6 +135,22 @@ def test_search_finds_the_depth_that_the_data_needs(spark):
     assert len(curve) == 5 and curve[2] == pytest.approx(1 - error / folds[0].variance)
 
 
+def test_forests_are_grown_in_parts_of_bounded_size(spark, monkeypatch):
+    """Made-up rows; the parts together must score like one forest of as many trees."""
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(300, 2))
+    rows = spark.createDataFrame(pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "cnt": 10 * x[:, 0] + draw.normal(size=300)}))
+    rows = forests.with_inputs(rows, ["a", "b"]).select("inputs", "cnt").persist()
+    fold = search.Fold(rows, rows, float(rows.agg(F.var_pop("cnt")).first()[0]))
+    grown, setting, learner = [], search.Forest(4, 5, "all"), search.Forest.learner
+    monkeypatch.setattr(search.Forest, "learner", lambda self, n, **others: grown.append((n, others["seed"])) or learner(self, n, **others))
+    found = search.forest_scores([setting], 50, [fold])[setting]
+    assert sorted(n for n, _ in grown) == [16, 17, 17] and len({seed for _, seed in grown}) == 3
+    whole = learner(setting, 50).fit(rows).transform(rows)
+    error = whole.agg(F.avg(F.pow(F.col("cnt") - F.col("predicted"), 2))).first()[0]
+    assert found == pytest.approx(1 - error / fold.variance, abs=0.01)
+
+
 def test_every_setting_is_reported_once(spark, odd):
     found = tree_search.pooled_tree_search(spark, odd, n_trees=1).toPandas()
     assert found.groupby("model").size().to_dict() == {"boosted_trees": 48, "random_forest": 24} and not found.duplicated(["model", "setting"]).any()
