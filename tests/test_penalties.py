@@ -31,6 +31,15 @@ def test_tuning_ends_for_a_station_opened_during_the_year(opened_in_march):
     assert set(models.tuned_penalties(opened_in_march)) == {"ridge", "lasso"}
 
 
+def test_tuning_ends_where_two_measures_are_nearly_the_same(opened_in_march):
+    """Made-up case: the second measure is the first in another unit, rounded, at a very busy station."""
+    rounding = np.random.default_rng(5).normal(0, 1e-5, len(opened_in_march))
+    rows = opened_in_march.assign(cnt=opened_in_march["cnt"] * 100, hum=opened_in_march["t1"] * 1.8 + 32 + rounding)
+    found = models._penalty_tuning(rows)
+    assert found["family"].tolist() == ["ridge", "lasso"]
+    assert np.isfinite(found.drop(columns="family").to_numpy(float)).all()
+
+
 @pytest.mark.parametrize("alpha", [1e-3, 1.0, 1e3])
 def test_lasso_is_optimal_where_levels_add_up_to_one(alpha):
     levels = np.arange(60) % 5
