@@ -29,5 +29,4 @@ def hourly_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     current = ingest.run_ingest(
         spark, stream_path(root, "hourly_readings"), f"{base}/changes", f"{base}/quarantine", f"{base}/checkpoint", pattern="*"
     )
-    compact(spark, f"{base}/changes", f"{base}/table", ingest.KEYS, ingest.PRIORITY)
-    return spark.read.parquet(f"{base}/table").select(*current.columns)
+    return compact(spark, f"{base}/changes", f"{base}/table", ingest.KEYS, ingest.PRIORITY).select(*current.columns)

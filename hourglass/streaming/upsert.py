@@ -1,10 +1,11 @@
 """A keyed upsert log for Structured Streaming sinks, merged on read.
 
-Each micro-batch writes its changed rows under ``<table>/batch_id=<n>``.  A
-replayed batch after a restart has the same id and rewrites only its own
-folder, so together with the query checkpoint every input row is counted
-once.  Readers keep, per key, the row with the highest priority (by default
-the latest batch).  ``compact`` folds the log into a plain table.
+Each micro-batch writes its changed rows, a key at most once, under
+``<table>/batch_id=<n>``.  A replayed batch after a restart has the same id
+and rewrites only its own folder, so together with the query checkpoint every
+input row is counted once.  Readers keep, per key, the row with the highest
+priority (by default the latest batch).  ``compact`` folds the log into a
+plain table.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ def read_latest(
     """The current table: per key the row with the greatest priority (default: the latest batch)."""
     log = spark.read.parquet(table_path)
     cols = [c for c in log.columns if c != BATCH_COL]
+    if len({file.split("/")[-2] for file in log.inputFiles()}) == 1:
+        return log.select(*cols)  # One batch has nothing to merge.
     prio = [F.col(p) if isinstance(p, str) else p for p in (priority or [BATCH_COL])]
     order = F.struct(*[p.alias(f"__p{i}") for i, p in enumerate(prio)], F.col(BATCH_COL).alias("__b"))
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("__row"))

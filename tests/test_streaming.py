@@ -8,6 +8,7 @@ from hourglass.operators import rollup
 from hourglass.sources import read_hourly
 from hourglass.sources.tables import HOURLY_SCHEMA
 from hourglass.streaming import ingest, rollup_stream
+from hourglass.streaming.upsert import batch_writer, read_latest
 
 from tests.compare import assert_same
 
@@ -84,3 +85,14 @@ def test_ingest_goes_on_where_it_was_stopped(spark, sf0001, tmp_path):
     wanted = ingest.best_per_key(ingest.clean_readings(raw.where("ts is not null"))).select(*found.columns)
     assert found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
     assert spark.read.parquet(paths[1]).count() == raw.where("ts is null").count()
+
+
+def test_only_a_log_of_several_batches_is_merged(spark, tmp_path):
+    """Null keys and values stay; a later batch replaces the keys that it brings."""
+    write, schema = batch_writer(f"{tmp_path}/log"), "station_id long, note string"
+    write(spark.createDataFrame([(1, "a"), (2, None), (None, "c")], schema), 0)
+    first = read_latest(spark, f"{tmp_path}/log", ["station_id"])
+    assert "Exchange" not in first._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(row) for row in first.collect()} == {(1, "a"), (2, None), (None, "c")}
+    write(spark.createDataFrame([(2, "b"), (None, None)], schema), 1)
+    assert {tuple(row) for row in read_latest(spark, f"{tmp_path}/log", ["station_id"]).collect()} == {(1, "a"), (2, "b"), (None, None)}
