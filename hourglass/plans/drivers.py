hourly_demand_drivers: go through the readings once and shuffle fewer columns

Symptom: the job shuffled seven times what it read: it reduced the feed to current readings twice, first only to list the hours, months and weather codes found.
Evidence: 0.06 GB of readings gave 405 MB of shuffle; 175 MB were the same reduction repeated, whose rows also carried keys, times received and message ids twice.
Fix: each station's task names the levels it has, so one pass gives levels and sums. The reduction carries each column once; hourly_feed_ingest and feed_undercount use it too.
Effect: at 1 GB of input CPU 691 -> 518 s, shuffle 4.17 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2413 -> 1608 s, shuffle 25.16 -> 12.53 GB, spill 0.00 -> 0.00 GB, read 7.30 -> 3.65 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 677 -> 507 s, shuffle 4.17 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -31,15 +31,15 @@ def _complete_readings(spark: SparkSession, root: str) -> DataFrame:
     return readings.withColumns(calendar).select("station_id", "cnt", *MEASURES, *LEVELS).dropna()
 
 
-def _cross_products(levels: dict[str, list[int]]):
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        columns = [group[c].to_numpy(float) for c in MEASURES]
-        columns += [(group[c] == level).to_numpy(float) for c, found in levels.items() for level in found]
-        x = np.column_stack([*columns, group["cnt"].to_numpy(float)])
-        x = np.where(np.ptp(x, axis=0) > 0, x - x.mean(axis=0), 0.0)
-        return pd.DataFrame({"n": [len(x)], "products": [(x.T @ x).ravel()]})
-
-    return run
+def _cross_products(group: pd.DataFrame) -> pd.DataFrame:
+    """The sum of products of every two of a station's columns, each less its mean; every level that it has is a column of 0 and 1."""
+    columns = {c: group[c] for c in MEASURES}
+    columns |= {f"{c}_{level}": group[c] == level for c in LEVELS for level in np.unique(group[c])}
+    columns["cnt"] = group["cnt"]
+    names, x = np.array([*columns]), np.column_stack([column.to_numpy(float) for column in columns.values()])
+    x = np.where(np.ptp(x, axis=0) > 0, x - x.mean(axis=0), 0.0)
+    first, second = np.triu_indices(len(names))
+    return pd.DataFrame({"n": len(x), "first": names[first], "second": names[second], "product": (x.T @ x)[first, second]})
 
 
 def hourly_demand_drivers(spark: SparkSession, root: str) -> DataFrame:
@@ -48,21 +48,19 @@ def hourly_demand_drivers(spark: SparkSession, root: str) -> DataFrame:
     The smallest level of hour, weekday, month and weather code is the one that
     the others are compared with.  An input that varies within no station gets 0.
     """
-    readings = _complete_readings(spark, root)
-    found = readings.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in LEVELS]).first()
-    levels = {c: found[c][1:] for c in LEVELS}
-    names = [*MEASURES, *[f"{c}_{level}" for c in LEVELS for level in levels[c]]]
-
-    stations = per_station(readings, _cross_products(levels), "n long, products array<double>")
-    sums = (
-        stations.select("n", F.posexplode("products").alias("pos", "value"))
-        .groupBy("pos").agg(F.sum("value").alias("value"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("stations"))
-        .orderBy("pos").collect()
-    )
-    if not sums:
+    # Stations name the levels that they have, so the readings are not gone through beforehand to list them.
+    stations = per_station(_complete_readings(spark, root), _cross_products, "n long, first string, second string, product double")
+    sums = stations.groupBy("first", "second").agg(
+        F.sum("product").alias("product"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("stations")
+    ).toPandas().set_index(["first", "second"])
+    if sums.empty:
         return spark.createDataFrame([], DRIVER_SCHEMA)
-    products = np.array([row.value for row in sums]).reshape(len(names) + 1, -1)
-    n_rows, n_stations = sums[0].n, sums[0].stations
+    table = sums["product"].unstack(fill_value=0.0)
+    levels = {c: sorted(int(name.removeprefix(f"{c}_")) for name in table.index if name.startswith(f"{c}_")) for c in LEVELS}
+    names = [*MEASURES, *[f"{c}_{level}" for c in LEVELS for level in levels[c][1:]]]
+    half = table.loc[[*names, "cnt"], [*names, "cnt"]].to_numpy()
+    products = half + np.triu(half, 1).T
+    n_rows, n_stations = (int(sums.loc[("cnt", "cnt"), c]) for c in ("n", "stations"))
     inputs, label = products[:-1, :-1], products[:-1, -1]
     inverse = np.linalg.pinv(inputs, rcond=1e-11, hermitian=True)
     estimates = inverse @ label

@@ -29,9 +29,10 @@ def clean_readings(df: DataFrame) -> DataFrame:
 
 def best_per_key(df: DataFrame) -> DataFrame:
     """One row per (station, hour): the latest received, the greatest message id on a tie."""
-    cols = df.columns
-    order = F.struct(*[F.col(c) for c in PRIORITY])
-    return df.groupBy(*KEYS).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("r")).select("r.*")
+    # The priority has a column of its own, which Spark drops where the caller does not select it.
+    order, rest = F.struct(*PRIORITY), F.struct(*[c for c in df.columns if c not in (*KEYS, *PRIORITY)])
+    best = df.groupBy(*KEYS).agg(F.max(order).alias("order"), F.max_by(rest, order).alias("rest"))
+    return best.select(*KEYS, "order.*", "rest.*").select(*df.columns)
 
 
 def ingest_batch_writer(table_path: str, quarantine_path: str):

@@ -87,6 +87,15 @@ def test_ingest_goes_on_where_it_was_stopped(spark, sf0001, tmp_path):
     assert spark.read.parquet(paths[1]).count() == raw.where("ts is null").count()
 
 
+def test_current_reading_among_null_keys_and_priorities(spark):
+    """Made-up readings: null is a station of its own, and loses to any time received and any message id."""
+    rows = [(1, 0, "a", 5), (1, 2, None, 6), (1, 2, "b", None), (None, None, "z", 1), (None, 1, "a", 2), (2, None, None, 3), (2, None, "a", 4)]
+    feed = spark.createDataFrame(rows, "station_id long, received_at long, message_id string, cnt long").withColumn("ts", F.lit("05:00"))
+    found = ingest.best_per_key(feed)
+    assert found.columns == feed.columns
+    assert {tuple(row) for row in found.collect()} == {(1, 2, "b", None, "05:00"), (None, 1, "a", 2, "05:00"), (2, None, "a", 4, "05:00")}
+
+
 def test_only_a_log_of_several_batches_is_merged(spark, tmp_path):
     """Null keys and values stay; a later batch replaces the keys that it brings."""
     write, schema = batch_writer(f"{tmp_path}/log"), "station_id long, note string"

@@ -43,6 +43,25 @@ def test_demand_drivers_match_least_squares_with_station_intercepts(spark, sf001
         assert got.std_error[term] == pytest.approx(np.sqrt(variance * inverse[i, i]), rel=1e-4)
 
 
+def test_reduction_to_current_readings_carries_no_column_twice(spark, sf0001):
+    plan = drivers._complete_readings(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    merge, = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert merge.count("message_id#") == merge.count("received_at#") == 1
+
+
+def test_levels_that_only_some_stations_have_add_up():
+    """Made-up readings: one station has a single hour, and the others' hours differ."""
+    rows = pd.DataFrame({"station_id": [1, 1, 1, 2, 2, 3, 3, 3], "hour": [0, 5, 5, 5, 5, 7, 0, 7], "cnt": [3, 9, 8, 1, 2, 4, 6, 5]})
+    rows = rows.assign(t1=[1.0, 2, 4, 3, 3, 0, 1, 5], hum=50.0, wind_speed=[2.0, 1, 1, 0, 3, 1, 2, 2], is_holiday=0.0, weekday=1, mnth=3, weather_code=26)
+    found = pd.concat([drivers._cross_products(group) for _, group in rows.groupby("station_id")]).groupby(["first", "second"])["product"].sum()
+    columns = rows[["t1", "wind_speed"]].assign(**{f"hour_{h}": rows.hour == h for h in (0, 5, 7)}, cnt=rows.cnt).astype(float)
+    x = columns - columns.groupby(rows.station_id).transform("mean")
+    for i, first in enumerate(x):
+        for second in x.columns[i:]:
+            assert found.get((first, second), 0.0) == pytest.approx(x[first] @ x[second])
+    assert found["hum", "hum"] == found["weather_code_26", "weather_code_26"] == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_undercount_matches_pandas(spark, folder, sf001, odd):
     root = sf001 if folder == "sf0.01" else odd
