@@ -15,13 +15,14 @@ from hourglass.sources.tables import (
     read_table,
     read_weather_codes,
 )
-from hourglass.sources.files import csv_scan, csv_sink, load_time_series, partitioned_sink
+from hourglass.sources.files import LINE_STATUSES, csv_scan, csv_sink, load_time_series, partitioned_sink
 
 __all__ = [
     "CITIES_SCHEMA",
     "DAILY_SCHEMA",
     "HOLIDAYS_SCHEMA",
     "HOURLY_SCHEMA",
+    "LINE_STATUSES",
     "STATIONS_SCHEMA",
     "WEATHER_CODES_SCHEMA",
     "csv_scan",

@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 # Zone-free times keep their microseconds.
 LOCAL_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
+# What load_time_series can say of a line.
+LINE_STATUSES = ("bad_number", "bad_time", "loaded", "wrong_length")
+
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV file or folder with a header; the declared schema wins over inference."""

@@ -13,7 +13,7 @@ from hourglass.operators import forests, linear, ordering, search
 from hourglass.plans import anomalies, holidays, models, splits, tree_search
 from hourglass.plans.hourly import feed_from_damaged_csv
 from hourglass.session import run_folder
-from hourglass.sources import load_time_series, read_cities, read_daily_records, read_holidays, read_stations
+from hourglass.sources import HOURLY_SCHEMA, load_time_series, read_cities, read_daily_records, read_holidays, read_stations
 
 
 # ---------------------------------------------------------------- numbering
@@ -100,6 +100,24 @@ def test_damaged_lines_go_to_quarantine(spark, tmp_path):
     assert [tuple(row) for row in spark.read.parquet(f"{out}/quarantine").collect()] == [(broken, "wrong_length")]
 
 
+def test_lines_are_counted_while_they_are_loaded(spark, tmp_path, caplog):
+    # The lines are corrupted on purpose for this test; one comes twice, one is empty but for its commas.
+    whole = "1,2,{},ab,{},1.5,1.0,80,3,1,0,0,3,2024-01-01T06:00:00"
+    lines = [whole.format("2024-01-01T05:00:00", 7)] * 2 + ["," * 13, whole.format("unknown", 7), whole.format("", "n/a")]
+    (tmp_path / "feed.csv").write_text("\n".join([",".join(HOURLY_SCHEMA.names), *lines]))
+    context = spark.sparkContext
+    context.setJobGroup("damaged feed", "load")
+    try:
+        found = feed_from_damaged_csv(spark, str(tmp_path), run_folder(spark, "damaged_feed"))
+    finally:
+        context.setJobGroup("", "")
+    reported = ["1 lines of the feed: bad_number", "1 lines of the feed: bad_time", "3 lines of the feed: loaded"]
+    assert [record.getMessage() for record in caplog.records if "lines of the feed" in record.getMessage()] == reported
+    assert Counter(row.status for row in found.collect()) == {"loaded": 3, "bad_time": 1, "bad_number": 1}
+    jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup("damaged feed")]
+    assert jobs and all(len(job.stageIds) == 1 for job in jobs), "a pass of its own gathers the counts"
+
+
 # ---------------------------------------------------------------- tree search
 
 def test_folds_know_no_demand_of_the_days_they_predict(spark):
